@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # A number with ',' or '.' as decimal separator, optionally signed, with surrounding spaces.
-DECIMAL_TEXT_PATTERN = r"^\s*[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)\s*$"
+DECIMAL_TEXT_PATTERN = r"^ *[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+) *$"
 
 
 def _col(c: ColumnOrName) -> Column:

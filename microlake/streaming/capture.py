@@ -25,6 +25,9 @@ from microlake.functions.keywords import matched_terms
 from microlake.streaming.messages import decode_messages, quarantine, track
 from microlake.workspace import join
 
+# Timestamps keep microseconds in the JSON files (the JSON default stops at milliseconds).
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 CAPTURED_SCHEMA = StructType([
     StructField("stream_offset", LongType()),
     StructField("received_at", TimestampType()),
@@ -92,6 +95,7 @@ def start_capture(
             frame.writeStream.format("json")
             .option("checkpointLocation", join(capture.checkpoints, name))
             .option("path", path)
+            .option("timestampFormat", TIMESTAMP_FORMAT)
             .partitionBy("run_stamp")
             .outputMode("append")
             .trigger(**trigger)
@@ -109,12 +113,14 @@ def run_capture(stream: DataFrame, capture: Capture, terms: Sequence[str],
 
 def read_captured(spark: SparkSession, capture: Capture) -> DataFrame:
     """Committed matches of every run, read through the sink's commit log."""
-    return spark.read.schema(CAPTURED_SCHEMA).json(capture.matches)
+    return (spark.read.schema(CAPTURED_SCHEMA).option("timestampFormat", TIMESTAMP_FORMAT)
+            .json(capture.matches))
 
 
 def read_quarantine(spark: SparkSession, capture: Capture) -> DataFrame:
     """Committed undecodable payloads of every run."""
-    return spark.read.schema(QUARANTINE_SCHEMA).json(capture.rejected)
+    return (spark.read.schema(QUARANTINE_SCHEMA).option("timestampFormat", TIMESTAMP_FORMAT)
+            .json(capture.rejected))
 
 
 def first_deliveries(captured: DataFrame) -> DataFrame:
