@@ -148,6 +148,24 @@ def publish_features(
     return FeatureRun(result, preview, text_path, staged_path)
 
 
+def features_from_archives(
+    spark: SparkSession,
+    archives: str,
+    root: str,
+    connection: Mapping[str, str],
+    member_glob: str = "*",
+    table: str = "student_features_wide",
+) -> FeatureRun:
+    """Wide feature job over zipped student microdata: the analysis columns of every
+    matching member are staged once as Parquet (archives are read by Python workers, and the
+    age mean needs a second pass), then derived, written as text and appended."""
+    rows_path = join(root, "rows")
+    write_zone(read_student_archives(spark, archives, member_glob, STUDENT_ANALYSIS_COLUMNS),
+               rows_path)
+    features = wide_features(read_zone(spark, rows_path))
+    return publish_features(spark, features, root, connection, table, WIDE_COLUMNS)
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over the student table
 
