@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from microlake.functions.expressions import nan_to_null
 
 
 def keep(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -34,17 +33,22 @@ def where_known(df: DataFrame, column: str, sentinel=-3) -> DataFrame:
 
 def where_between(df: DataFrame, bounds: Mapping[str, tuple]) -> DataFrame:
     """Rows strictly inside every open interval ``{column: (low, high)}``. A bound of None is
-    unbounded. NULL and NaN values fail, so the filter behaves like pandas masks."""
-    condition = F.lit(True)
+    unbounded. NULL fails every comparison and NaN is excluded, so the filter behaves like
+    pandas masks. Bounds on plain columns are pushed down to Parquet scans."""
+    types = dict(df.dtypes)
+    condition = None
     for column, (low, high) in bounds.items():
-        value = nan_to_null(F.col(column)) if dict(df.dtypes)[column] in ("double", "float") \
-            else F.col(column)
+        value = F.col(column)
+        parts = []
         if low is not None:
-            condition = condition & (value > F.lit(low))
+            parts.append(value > F.lit(low))
         if high is not None:
-            condition = condition & (value < F.lit(high))
-        condition = condition & value.isNotNull()
-    return df.where(condition)
+            parts.append(value < F.lit(high))
+        if types[column] in ("double", "float"):
+            parts.append(~F.isnan(value))
+        for part in parts:
+            condition = part if condition is None else condition & part
+    return df if condition is None else df.where(condition)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ from microlake.sources.tables import read_table
 from microlake.sources.warehouse import read_table as read_warehouse
 from microlake.sources.warehouse import write_table
 from microlake.sources.zones import read_zone, write_zone
-from microlake.workspace import join, run_dir
+from microlake.workspace import join, run_dir, shared_dir
 
 SURVEY = "student_survey"
 KEY = ["arquivo", "nu_linha"]
@@ -215,11 +215,19 @@ def student_attach_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature columns derived separately and attached to the base rows by source line.
 
     Under the table's promise, rows sharing (arquivo, nu_linha) are copies, so keeping one
-    row per key is the full-row deduplication; it also leaves the base hash-partitioned by
-    the key, so the parts derived from it join back without another shuffle.
+    row per key is the full-row deduplication; copies are combined map-side first. The base
+    is checkpointed to the shared folder once: the parts and the age mean read it instead of
+    repeating the scan and deduplication, and the checkpoint keeps its hash partitioning by
+    key, so the parts join back without another shuffle.
     """
     rows = read_table(spark, tables_dir, SURVEY)
-    base = feature_filter(rows.dropDuplicates(KEY)).select(*KEY, "nu_idade", "qe_i01", "qe_i02")
+    shared_dir(spark)
+    base = (
+        feature_filter(rows.select(*KEY, "nu_idade", "nt_ger", "qe_i01", "qe_i02")
+                       .dropDuplicates(KEY))
+        .select(*KEY, "nu_idade", "qe_i01", "qe_i02")
+        .checkpoint(eager=True)
+    )
     centred = power(center(base, "nu_idade", "idadecent"), "idadecent", 2, "idade2")
     age_part = centred.select(*KEY, "idadecent", "idade2")
     answer_part = recode_values(base, RECODES).select(*KEY, "estcivil", "cor")
