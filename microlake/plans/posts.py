@@ -96,16 +96,21 @@ SELECT stream_offset, received_at, payload,
 FROM post_stream
 """
 
-TERM_BOUND_SQL = "(^|[^\\p{L}\\p{N}_])"
-TERM_END_SQL = "($|[^\\p{L}\\p{N}_])"
-
 MATCHED_POSTS_SQL = f"""
 WITH decoded AS ({DECODED_POSTS_SQL}),
 hits AS (
-  SELECT *, list_sort(list_filter(
-      ['DisneyPlus', 'Disney+', 'Pixar', 'Avengers', 'StarWars'],
-      lambda t: regexp_matches(text, '(?i){TERM_BOUND_SQL}' ||
-             regexp_escape(t) || '{TERM_END_SQL}'))) AS terms
+  SELECT *, list_sort(list_filter([
+      CASE WHEN regexp_matches(text, '(?i)(^|[^\\p{{L}}\\p{{N}}_])DisneyPlus($|[^\\p{{L}}\\p{{N}}_])')
+        THEN 'DisneyPlus' END,
+      CASE WHEN regexp_matches(text, '(?i)(^|[^\\p{{L}}\\p{{N}}_])Disney\\+($|[^\\p{{L}}\\p{{N}}_])')
+        THEN 'Disney+' END,
+      CASE WHEN regexp_matches(text, '(?i)(^|[^\\p{{L}}\\p{{N}}_])Pixar($|[^\\p{{L}}\\p{{N}}_])')
+        THEN 'Pixar' END,
+      CASE WHEN regexp_matches(text, '(?i)(^|[^\\p{{L}}\\p{{N}}_])Avengers($|[^\\p{{L}}\\p{{N}}_])')
+        THEN 'Avengers' END,
+      CASE WHEN regexp_matches(text, '(?i)(^|[^\\p{{L}}\\p{{N}}_])StarWars($|[^\\p{{L}}\\p{{N}}_])')
+        THEN 'StarWars' END
+    ], lambda t: t IS NOT NULL)) AS terms
   FROM decoded WHERE parsed AND text IS NOT NULL
 )
 SELECT * FROM hits WHERE len(terms) > 0
