@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +12,14 @@ from microlake.functions import expressions as X
 
 def decode_labels(df: DataFrame, specs: Iterable[tuple]) -> DataFrame:
     """Add one label column per ``(source, out, codebook, default)`` and keep every input
-    column. Unknown or NULL codes give ``default``."""
-    return df.withColumns(
-        {out: X.decode(source, codebook, default) for source, out, codebook, default in specs}
-    )
+    column. Unknown or NULL codes give ``default``; so does a code column the table lacks
+    (for instance one a type catalog left out), so the labels are always all present."""
+    present = set(df.columns)
+    return df.withColumns({
+        out: X.decode(source, codebook, default) if source in present
+        else F.lit(default).cast("string")
+        for source, out, codebook, default in specs
+    })
 
 
 def recode_values(df: DataFrame, specs: Iterable[tuple]) -> DataFrame:

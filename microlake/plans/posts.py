@@ -7,7 +7,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from microlake.functions.codebooks import TRACKED_TERMS
 from microlake.sources.tables import read_table

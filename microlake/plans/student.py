@@ -22,7 +22,6 @@ from microlake.functions.codebooks import (
     STUDENT_SCORE_COLUMNS,
 )
 from microlake.functions.expressions import parse_decimal
-from microlake.operators import aggregates as A
 from microlake.operators import profiles as P
 from microlake.operators import relational as R
 from microlake.operators.features import center, parse_decimals, power, recode_values

@@ -6,7 +6,6 @@ import os
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from microlake.plans import student as S
 from microlake.plans.common import warehouse_connection
