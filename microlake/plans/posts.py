@@ -68,15 +68,17 @@ def post_capture_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def post_keyword_counts_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Captured deliveries and distinct messages per tracked term."""
-    capture = capture_posts(spark, post_stream_source(spark, tables_dir), "post_counts_by_term")
-    return C.counts_by_term(C.read_captured(spark, capture), TRACKED_TERMS)
+    """Running deliveries and distinct messages per tracked term, kept as stream state."""
+    root = run_dir(spark, "post_counts_by_term")
+    C.run_running_counts(post_stream_source(spark, tables_dir), root, TRACKED_TERMS)
+    return C.read_term_counts(spark, root, TRACKED_TERMS)
 
 
 def post_keyword_counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct captured messages per hour of creation."""
-    capture = capture_posts(spark, post_stream_source(spark, tables_dir), "post_counts_by_hour")
-    return C.counts_by_hour(C.read_captured(spark, capture))
+    """Running distinct messages per hour of creation, kept as stream state."""
+    root = run_dir(spark, "post_counts_by_hour")
+    C.run_running_counts(post_stream_source(spark, tables_dir), root, TRACKED_TERMS)
+    return C.read_hour_counts(spark, root)
 
 
 # Reference SQL (DuckDB). RE2 has no lookbehind, so a term is bounded by a text end or a

@@ -6,8 +6,10 @@ makes each micro-batch land exactly once: a query restarted on its checkpoint re
 stored offsets, and a batch that had already been written before a stop is skipped instead
 of written again. Output folders are partitioned by the run's start time.
 
-Reports (first deliveries, counts per term, counts per hour) are plain aggregations over the
-captured files, so they can be rerun at any time and partially aggregate on every executor.
+Running counts per term and per creation hour are stateful streaming aggregations whose
+current totals are rewritten after every micro-batch. The same reports, and the first
+delivery per message, are also plain aggregations over the captured files, which can be
+rerun at any time and partially aggregate on every executor.
 """
 
 from __future__ import annotations
@@ -123,6 +125,92 @@ def read_quarantine(spark: SparkSession, capture: Capture) -> DataFrame:
             .json(capture.rejected))
 
 
+def _overwrite_batch(path: str):
+    """foreachBatch writer that replaces ``path`` with the batch: in complete mode each
+    batch is the whole current result, so a replayed batch writes the same content."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(path)
+
+    return write
+
+
+def _term_hits(stream: DataFrame, terms: Sequence[str], payload: str) -> DataFrame:
+    matched = track(decode_messages(stream, payload), terms)
+    return matched.select("id", "created_at",
+                          F.explode(matched_terms(F.col("text"), terms)).alias("term"))
+
+
+def start_running_counts(
+    stream: DataFrame,
+    root: str,
+    terms: Sequence[str],
+    trigger: dict | None = None,
+    payload: str = "payload",
+) -> list[StreamingQuery]:
+    """Running counts kept as streaming state, each rewritten below ``root`` after every
+    micro-batch: deliveries per term, distinct message ids per term, and distinct message ids
+    per UTC creation hour (late messages update their old hour).
+
+    Distinct counts deduplicate (term, id) and (hour, id) pairs in the state store before
+    counting, so a redelivered message is counted once however late it comes back. That
+    state grows with the distinct ids; deployments keep it in the RocksDB state store.
+    """
+    trigger = trigger or {"availableNow": True}
+    hits = _term_hits(stream, terms, payload)
+    deliveries = hits.groupBy("term").agg(F.count(F.lit(1)).alias("n_deliveries"))
+    messages = (hits.where(F.col("id").isNotNull()).dropDuplicates(["term", "id"])
+                .groupBy("term").agg(F.count(F.lit(1)).alias("n_messages")))
+    hourly = (
+        track(decode_messages(stream, payload), terms)
+        .where(F.col("created_at").isNotNull())
+        .withColumn("window_start", F.window("created_at", "1 hour").start)
+        .dropDuplicates(["window_start", "id"])
+        .groupBy("window_start")
+        .agg(F.count("id").alias("n_messages"))
+    )
+    started = []
+    for name, frame in (("term_deliveries", deliveries), ("term_messages", messages),
+                        ("hour_messages", hourly)):
+        started.append(
+            frame.writeStream.outputMode("complete")
+            .option("checkpointLocation", join(root, "_checkpoints", name))
+            .foreachBatch(_overwrite_batch(join(root, name)))
+            .trigger(**trigger)
+            .start()
+        )
+    return started
+
+
+def run_running_counts(stream: DataFrame, root: str, terms: Sequence[str], **kwargs) -> None:
+    """Update the running counts with everything available now and wait for them."""
+    for query in start_running_counts(stream, root, terms, {"availableNow": True}, **kwargs):
+        query.awaitTermination()
+
+
+def read_term_counts(spark: SparkSession, root: str, terms: Sequence[str]) -> DataFrame:
+    """Current running counts per term; terms not seen yet get zeros."""
+    every = spark.createDataFrame([(t,) for t in terms], "term string")
+    deliveries = spark.read.schema("term string, n_deliveries bigint").parquet(
+        join(root, "term_deliveries"))
+    messages = spark.read.schema("term string, n_messages bigint").parquet(
+        join(root, "term_messages"))
+    return (
+        every.join(messages, "term", "left").join(deliveries, "term", "left")
+        .select(
+            "term",
+            F.coalesce("n_messages", F.lit(0)).cast("bigint").alias("n_messages"),
+            F.coalesce("n_deliveries", F.lit(0)).cast("bigint").alias("n_deliveries"),
+        )
+    )
+
+
+def read_hour_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Current running count of distinct messages per creation hour."""
+    return spark.read.schema("window_start timestamp, n_messages bigint").parquet(
+        join(root, "hour_messages"))
+
+
 def first_deliveries(captured: DataFrame) -> DataFrame:
     """One row per message id from its lowest stream offset; NULL ids are left out.
 

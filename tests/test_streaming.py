@@ -119,3 +119,22 @@ def test_batch_written_before_a_stop_is_not_written_again(spark, messages, scrat
     got = sorted(r["stream_offset"] for r in C.read_captured(spark, capture).collect())
     assert got == [0, 4]
     assert sorted(r["stream_offset"] for r in C.read_quarantine(spark, capture).collect()) == [2]
+
+
+def test_running_counts_update_across_runs(spark, messages, scratch):
+    source = os.path.join(scratch, "source")
+    root = os.path.join(scratch, "counts")
+    _land(spark, messages, source, [0, 1, 2, 3])
+    C.run_running_counts(PO.post_stream_source(spark, source, "*.parquet"), root, TRACKED_TERMS)
+    first = {r["term"]: (r["n_messages"], r["n_deliveries"])
+             for r in C.read_term_counts(spark, root, TRACKED_TERMS).collect()}
+    assert first["Disney+"] == (1, 1) and first["Pixar"] == (0, 0)
+    _land(spark, messages, source, [4, 5, 6, 7, 8])
+    C.run_running_counts(PO.post_stream_source(spark, source, "*.parquet"), root, TRACKED_TERMS)
+    running = {r["term"]: (r["n_messages"], r["n_deliveries"])
+               for r in C.read_term_counts(spark, root, TRACKED_TERMS).collect()}
+    batch = {r["term"]: (r["n_messages"], r["n_deliveries"]) for r in
+             C.counts_by_term(track(decode_messages(messages), TRACKED_TERMS), TRACKED_TERMS).collect()}
+    assert running == batch
+    hours = sorted((str(r["window_start"]), r["n_messages"]) for r in C.read_hour_counts(spark, root).collect())
+    assert [n for _, n in hours] == [1, 1]
