@@ -8,6 +8,7 @@ same rows. Each ``exam_*`` function takes a session and the folder holding the t
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -41,6 +42,8 @@ SCORE_MEANS = {
 }
 LABEL_COLUMNS = [out for _, out, _, _ in EXAM_LABELS]
 
+log = logging.getLogger(__name__)
+
 
 # ---------------------------------------------------------------------------------------------
 # Building blocks of the lake
@@ -108,6 +111,7 @@ def exam_lake(
         entries = catalog_entries(read_type_catalog(spark, catalog_file))
         raw = conform(raw, entries, exclude)
     state_rows = R.count_rows(R.where_equals(raw, STATE, report_state)).first()["n"]
+    log.info("raw exam rows of state %s: %d", report_state, state_rows)
 
     staged_path = join(root, "staged")
     known = staged(raw)
