@@ -12,7 +12,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -101,21 +101,35 @@ def exam_lake(
     """Raw files → staged zone → curated zone → warehouse table, all replaced on each run.
 
     ``catalog_file`` switches on type-catalog conformance right after reading; ``drop_columns``
-    are removed before labels are added. ``partitions`` fixes the number of partitions before
-    the staged write; by default adaptive execution sizes them per year, splitting a year that
-    is much larger than the others. Rerunning on the same input leaves the same zones and
-    table.
+    are removed before labels are added. By default the raw files are read once: every input
+    split writes its rows straight into the year folders, with no shuffle. ``partitions``
+    instead deals rows round-robin into that many partitions before the staged write (one
+    extra shuffle, and the state count becomes a separate pass). Rerunning on the same input
+    leaves the same zones and table.
     """
     raw = read_raw_exam_files(spark, raw_files, schema)
     if catalog_file:
         entries = catalog_entries(read_type_catalog(spark, catalog_file))
         raw = conform(raw, entries, exclude)
-    state_rows = R.count_rows(R.where_equals(raw, STATE, report_state)).first()["n"]
-    log.info("raw exam rows of state %s: %d", report_state, state_rows)
 
     staged_path = join(root, "staged")
-    known = staged(raw)
-    write_zone(R.rebalance(known, n=partitions, by=[YEAR]), staged_path, partition_by=[YEAR])
+    if partitions is None:
+        # One pass over the raw files: each input split writes its own file per year, and the
+        # state count is observed while writing. The observation sits in the final stage of
+        # the write, where Spark applies each task's metrics once, so retried tasks do not
+        # count twice.
+        observation = Observation("raw_exam_rows")
+        observed = raw.observe(
+            observation, F.count_if(F.col(STATE) == F.lit(report_state)).alias("state_rows")
+        )
+        known = staged(observed)
+        write_zone(known, staged_path, partition_by=[YEAR])
+        state_rows = observation.get["state_rows"]
+    else:
+        state_rows = R.count_rows(R.where_equals(raw, STATE, report_state)).first()["n"]
+        known = staged(raw)
+        write_zone(R.rebalance(known, n=partitions), staged_path, partition_by=[YEAR])
+    log.info("raw exam rows of state %s: %d", report_state, state_rows)
 
     curated_path = join(root, "curated")
     rows = R.drop(read_zone(spark, staged_path, schema=known.schema), drop_columns)

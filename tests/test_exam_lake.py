@@ -92,3 +92,15 @@ def test_conformed_lake(spark, scratch):
     assert got[(190000000003, 9)]["no_municipio_residencia"] == "UBERLÂNDIA"
     assert got[(180000000002, 0)]["nm_localizacao_esc"] == "N/A"
     assert run.curated.where(F.col("nu_ano") == -3).count() == 0
+
+
+def test_fixed_partitions_give_the_same_lake(spark, scratch):
+    raw = os.path.join(scratch, "landing")
+    _write(raw, "MICRODADOS_A.csv", [HEADER] + LINES_A + LINES_B)
+    connection = warehouse_connection(spark)
+    default = E.exam_lake(spark, os.path.join(raw, "*.csv"), os.path.join(scratch, "a"),
+                          connection, table="lake_default", schema=SCHEMA)
+    fixed = E.exam_lake(spark, os.path.join(raw, "*.csv"), os.path.join(scratch, "b"),
+                        connection, table="lake_fixed", schema=SCHEMA, partitions=7)
+    assert default.state_rows == fixed.state_rows == 4
+    assert _rows(default.curated) == _rows(fixed.curated)
