@@ -67,6 +67,12 @@ def post_capture_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.first_deliveries(C.read_captured(spark, capture))
 
 
+def post_top_accounts(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The accounts behind the most captured messages (top ``n``), from the capture."""
+    capture = capture_posts(spark, post_stream_source(spark, tables_dir), "post_top_accounts")
+    return C.top_accounts(C.read_captured(spark, capture), n)
+
+
 def post_keyword_counts_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running deliveries and distinct messages per tracked term, kept as stream state."""
     root = run_dir(spark, "post_counts_by_term")
@@ -93,7 +99,9 @@ SELECT stream_offset, received_at, payload,
        CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.text') END AS text,
        CASE WHEN json_valid(payload)
             THEN TRY_CAST(json_extract_string(payload, '$.created_at') AS TIMESTAMPTZ) END
-         AS created_at
+         AS created_at,
+       CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.user.screen_name') END
+         AS screen_name
 FROM post_stream
 """
 
@@ -145,3 +153,11 @@ COUNTS_BY_HOUR_SQL = f"""
 SELECT time_bucket(INTERVAL 1 HOUR, created_at) AS window_start, count(DISTINCT id) AS n_messages
 FROM ({MATCHED_POSTS_SQL}) WHERE created_at IS NOT NULL GROUP BY 1
 """
+
+TOP_ACCOUNTS_SQL = f"""
+SELECT screen_name, count(DISTINCT id) AS n_messages, count(*) AS n_deliveries
+FROM ({MATCHED_POSTS_SQL}) WHERE screen_name IS NOT NULL
+GROUP BY screen_name
+ORDER BY n_messages DESC, screen_name ASC
+LIMIT 10
+"""

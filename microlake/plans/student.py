@@ -287,6 +287,22 @@ def student_mean_score_by_colour(spark: SparkSession, tables_dir: str) -> DataFr
                                        F.avg("__score").alias("mean_nt_ger"))
 
 
+def student_filter_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why rows leave the feature filter, per subject-area group: rows, rows whose age is
+    missing or outside 20 < age < 40, rows (with a valid age) whose score is missing or
+    unreadable, or not positive, and rows kept. The last four add up to the rows."""
+    rows = read_table(spark, tables_dir, SURVEY)
+    age, score = F.col("nu_idade"), parse_decimal("nt_ger")
+    age_ok = age.isNotNull() & (age > 20) & (age < 40)
+    return rows.groupBy("co_grupo").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(~F.coalesce(age_ok, F.lit(False))).alias("n_age_out"),
+        F.count_if(age_ok & score.isNull()).alias("n_score_missing"),
+        F.count_if(age_ok & (score <= 0)).alias("n_score_not_positive"),
+        F.count_if(age_ok & (score > 0)).alias("n_kept"),
+    )
+
+
 def student_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL, blank and unreadable values per column."""
     rows = read_table(spark, tables_dir, SURVEY)
@@ -394,3 +410,15 @@ MISSING_PROFILE_SQL = "\nUNION ALL\n".join(
     for c in ["nu_ano", "co_curso", "co_grupo", "tp_sexo", "nu_idade", "nt_ger", "nt_fg", "nt_ce",
               "qe_i01", "qe_i02", "qe_i04", "qe_i05", "qe_i08"]
 )
+
+FILTER_PROFILE_SQL = f"""
+SELECT co_grupo, count(*) AS n_rows,
+  count(*) FILTER (WHERE NOT coalesce(nu_idade > 20 AND nu_idade < 40, false)) AS n_age_out,
+  count(*) FILTER (WHERE nu_idade > 20 AND nu_idade < 40 AND {SCORE_SQL.format(c='nt_ger')} IS NULL)
+    AS n_score_missing,
+  count(*) FILTER (WHERE nu_idade > 20 AND nu_idade < 40 AND {SCORE_SQL.format(c='nt_ger')} <= 0)
+    AS n_score_not_positive,
+  count(*) FILTER (WHERE nu_idade > 20 AND nu_idade < 40 AND {SCORE_SQL.format(c='nt_ger')} > 0)
+    AS n_kept
+FROM student_survey GROUP BY co_grupo
+"""

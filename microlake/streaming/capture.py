@@ -36,6 +36,7 @@ CAPTURED_SCHEMA = StructType([
     StructField("id", LongType()),
     StructField("created_at", TimestampType()),
     StructField("text", StringType()),
+    StructField("screen_name", StringType()),
     StructField("run_stamp", StringType()),
 ])
 
@@ -84,7 +85,8 @@ def start_capture(
     trigger = trigger or {"availableNow": True}
     decoded = decode_messages(stream, payload)
     matches = track(decoded, terms).select(
-        "stream_offset", "received_at", "id", "created_at", "text", F.lit(stamp).alias("run_stamp")
+        "stream_offset", "received_at", "id", "created_at", "text", "screen_name",
+        F.lit(stamp).alias("run_stamp"),
     )
     rejected = quarantine(decoded).select(
         "stream_offset", "received_at", F.col(payload).alias("payload"),
@@ -246,6 +248,21 @@ def counts_by_term(captured: DataFrame, terms: Sequence[str]) -> DataFrame:
     )
 
 
+def top_accounts(captured: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` accounts with the most distinct captured messages, with their deliveries.
+
+    One account may post a large share of the stream; counts per account are combined
+    map-side before the shuffle, and only each task's best ``n`` rows are merged for the
+    top-n. Ties are broken by screen name so the report is stable.
+    """
+    per_account = (
+        captured.where(F.col("screen_name").isNotNull())
+        .groupBy("screen_name")
+        .agg(F.count_distinct("id").alias("n_messages"), F.count(F.lit(1)).alias("n_deliveries"))
+    )
+    return per_account.orderBy(F.desc("n_messages"), F.asc("screen_name")).limit(n)
+
+
 def counts_by_hour(captured: DataFrame) -> DataFrame:
     """Distinct message ids per UTC hour of creation, late arrivals included; messages
     without a readable creation time are left out. Hours are epoch-aligned, so the session

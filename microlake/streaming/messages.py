@@ -15,7 +15,8 @@ _OBJECT_START = r"^[ \t\r\n]*\{"
 
 def decode_messages(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``parsed`` (true when the payload is one JSON object), ``id`` (bigint), ``text``
-    (unescaped) and ``created_at`` (UTC timestamp), each NULL when absent or unreadable.
+    (unescaped), ``created_at`` (UTC timestamp) and the author's ``screen_name``, each NULL
+    when absent or unreadable.
 
     Parsing is Spark's own JSON-to-variant parser, done once per message; fields are then
     read from the variant without parsing again.
@@ -30,6 +31,7 @@ def decode_messages(df: DataFrame, payload: str = "payload") -> DataFrame:
         .withColumn(
             "created_at", F.try_variant_get("__v", "$.created_at", "string").try_cast("timestamp")
         )
+        .withColumn("screen_name", F.try_variant_get("__v", "$.user.screen_name", "string"))
         .drop("__v")
     )
 

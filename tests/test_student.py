@@ -18,6 +18,7 @@ CASES = [
     (S.student_mean_score_by_group, S.MEAN_SCORE_BY_GROUP_SQL),
     (S.student_mean_score_by_colour, S.MEAN_SCORE_BY_COLOUR_SQL),
     (S.student_missing_profile, S.MISSING_PROFILE_SQL),
+    (S.student_filter_profile, S.FILTER_PROFILE_SQL),
 ]
 
 
@@ -53,3 +54,11 @@ def test_preview_is_first_five_rows(spark):
                 assert parsed[key] is None
             else:
                 assert parsed[key] == value
+
+
+def test_filter_profile_adds_up(spark):
+    rows = S.student_filter_profile(spark, tables("odd")).collect()
+    for r in rows:
+        assert r["n_age_out"] + r["n_score_missing"] + r["n_score_not_positive"] + r["n_kept"] == r["n_rows"]
+    kept = S.student_open_range_filter(spark, tables("odd")).count()
+    assert sum(r["n_kept"] for r in rows) == kept
