@@ -18,6 +18,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -190,13 +191,20 @@ def run_running_counts(stream: DataFrame, root: str, terms: Sequence[str], **kwa
         query.awaitTermination()
 
 
+def _read_counts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A running-count table, or an empty one when no micro-batch has run yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def read_term_counts(spark: SparkSession, root: str, terms: Sequence[str]) -> DataFrame:
     """Current running counts per term; terms not seen yet get zeros."""
     every = spark.createDataFrame([(t,) for t in terms], "term string")
-    deliveries = spark.read.schema("term string, n_deliveries bigint").parquet(
-        join(root, "term_deliveries"))
-    messages = spark.read.schema("term string, n_messages bigint").parquet(
-        join(root, "term_messages"))
+    deliveries = _read_counts(spark, join(root, "term_deliveries"),
+                              "term string, n_deliveries bigint")
+    messages = _read_counts(spark, join(root, "term_messages"), "term string, n_messages bigint")
     return (
         every.join(messages, "term", "left").join(deliveries, "term", "left")
         .select(
@@ -209,8 +217,7 @@ def read_term_counts(spark: SparkSession, root: str, terms: Sequence[str]) -> Da
 
 def read_hour_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current running count of distinct messages per creation hour."""
-    return spark.read.schema("window_start timestamp, n_messages bigint").parquet(
-        join(root, "hour_messages"))
+    return _read_counts(spark, join(root, "hour_messages"), "window_start timestamp, n_messages bigint")
 
 
 def first_deliveries(captured: DataFrame) -> DataFrame:

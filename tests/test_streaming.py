@@ -138,3 +138,11 @@ def test_running_counts_update_across_runs(spark, messages, scratch):
     assert running == batch
     hours = sorted((str(r["window_start"]), r["n_messages"]) for r in C.read_hour_counts(spark, root).collect())
     assert [n for _, n in hours] == [1, 1]
+
+
+def test_running_counts_before_any_batch(spark, scratch):
+    root = os.path.join(scratch, "never-run")
+    counts = {r["term"]: (r["n_messages"], r["n_deliveries"])
+              for r in C.read_term_counts(spark, root, TRACKED_TERMS).collect()}
+    assert counts == {t: (0, 0) for t in TRACKED_TERMS}
+    assert C.read_hour_counts(spark, root).count() == 0
