@@ -104,8 +104,10 @@ def exam_lake(
     are removed before labels are added. By default the raw files are read once: every input
     split writes its rows straight into the year folders, with no shuffle. ``partitions``
     instead deals rows round-robin into that many partitions before the staged write (one
-    extra shuffle, and the state count becomes a separate pass). Rerunning on the same input
-    leaves the same zones and table.
+    extra shuffle, and the state count becomes a separate pass). Without a shuffle the staged
+    files per year follow the input splits, so raise ``spark.sql.files.maxPartitionBytes``
+    (for example to 1g) for fewer, larger files on very large inputs. Rerunning on the same
+    input leaves the same zones and table.
     """
     raw = read_raw_exam_files(spark, raw_files, schema)
     if catalog_file:
