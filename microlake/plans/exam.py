@@ -252,11 +252,18 @@ def exam_year_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def exam_warehouse_overwrite(spark: SparkSession, tables_dir: str,
-                             table: str = "exam_candidates_published") -> DataFrame:
-    """Publish all exam rows to a warehouse table, replacing it, and read the table back."""
+                             table: str = "exam_candidates_published",
+                             read_partitions: int = 8) -> DataFrame:
+    """Publish all exam rows to a warehouse table, replacing it, and read the table back as
+    ``read_partitions`` parallel range queries over the registration number."""
     connection = warehouse_connection(spark)
-    write_table(read_table(spark, tables_dir, EXAM), connection, table, mode="overwrite")
-    return read_warehouse(spark, connection, table)
+    rows = read_table(spark, tables_dir, EXAM)
+    write_table(rows, connection, table, mode="overwrite")
+    low, high = rows.agg(F.min("nu_inscricao"), F.max("nu_inscricao")).first()
+    if low is None:
+        return read_warehouse(spark, connection, table)
+    return read_warehouse(spark, connection, table, partitions=read_partitions,
+                          partition_column="nu_inscricao", bounds=(low, high))
 
 
 # ---------------------------------------------------------------------------------------------
