@@ -76,14 +76,16 @@ def post_top_accounts(spark: SparkSession, tables_dir: str, n: int = 10) -> Data
 def post_keyword_counts_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running deliveries and distinct messages per tracked term, kept as stream state."""
     root = run_dir(spark, "post_counts_by_term")
-    C.run_running_counts(post_stream_source(spark, tables_dir), root, TRACKED_TERMS)
+    C.run_running_counts(post_stream_source(spark, tables_dir), root, TRACKED_TERMS,
+                         reports=["terms"])
     return C.read_term_counts(spark, root, TRACKED_TERMS)
 
 
 def post_keyword_counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running distinct messages per hour of creation, kept as stream state."""
     root = run_dir(spark, "post_counts_by_hour")
-    C.run_running_counts(post_stream_source(spark, tables_dir), root, TRACKED_TERMS)
+    C.run_running_counts(post_stream_source(spark, tables_dir), root, TRACKED_TERMS,
+                         reports=["hours"])
     return C.read_hour_counts(spark, root)
 
 

@@ -150,6 +150,7 @@ def start_running_counts(
     terms: Sequence[str],
     trigger: dict | None = None,
     payload: str = "payload",
+    reports: Sequence[str] = ("terms", "hours"),
 ) -> list[StreamingQuery]:
     """Running counts kept as streaming state, each rewritten below ``root`` after every
     micro-batch: deliveries per term, distinct message ids per term, and distinct message ids
@@ -158,6 +159,7 @@ def start_running_counts(
     Distinct counts deduplicate (term, id) and (hour, id) pairs in the state store before
     counting, so a redelivered message is counted once however late it comes back. That
     state grows with the distinct ids; deployments keep it in the RocksDB state store.
+    ``reports`` picks which counts to keep: "terms", "hours" or both.
     """
     trigger = trigger or {"availableNow": True}
     hits = _term_hits(stream, terms, payload)
@@ -172,9 +174,13 @@ def start_running_counts(
         .groupBy("window_start")
         .agg(F.count("id").alias("n_messages"))
     )
+    chosen = []
+    if "terms" in reports:
+        chosen += [("term_deliveries", deliveries), ("term_messages", messages)]
+    if "hours" in reports:
+        chosen.append(("hour_messages", hourly))
     started = []
-    for name, frame in (("term_deliveries", deliveries), ("term_messages", messages),
-                        ("hour_messages", hourly)):
+    for name, frame in chosen:
         started.append(
             frame.writeStream.outputMode("complete")
             .option("checkpointLocation", join(root, "_checkpoints", name))
@@ -191,6 +197,7 @@ def run_running_counts(stream: DataFrame, root: str, terms: Sequence[str], **kwa
         query.awaitTermination()
 
 
+
 def _read_counts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A running-count table, or an empty one when no micro-batch has run yet."""
     try:
