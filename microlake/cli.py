@@ -9,6 +9,7 @@ Parquet to OUTPUT_DIR, replacing it. ``--list`` prints the job names.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable
 
@@ -22,12 +23,12 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job that runs over a tables folder, by name."""
     found: dict[str, Job] = {}
-    for module, prefix in ((exam, "exam_"), (student, "student_"), (passenger, "passenger_"),
-                           (posts, "post_")):
-        for name in dir(module):
-            value = getattr(module, name)
-            if name.startswith(prefix) and callable(value) and getattr(value, "__module__", "") \
-                    == module.__name__ and name != "exam_lake":
+    for module in (exam, student, passenger, posts):
+        for name, value in vars(module).items():
+            if not inspect.isfunction(value) or value.__module__ != module.__name__:
+                continue
+            params = list(inspect.signature(value).parameters)
+            if params[:2] == ["spark", "tables_dir"]:
                 found[name] = value
     return found
 
