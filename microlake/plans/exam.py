@@ -63,7 +63,12 @@ def curate(rows: DataFrame) -> DataFrame:
     return decode_labels(R.distinct_rows(rows), EXAM_LABELS)
 
 
-def curated_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def curated_from_table(spark: SparkSession, tables_dir: str,
+                       curated_zone: str | None = None) -> DataFrame:
+    """Curated exam rows: read from a curated zone an exam lake run already wrote, or else
+    derived from the exam table (known years, distinct rows, labels)."""
+    if curated_zone:
+        return read_zone(spark, curated_zone)
     return curate(staged(read_table(spark, tables_dir, EXAM)))
 
 
@@ -200,15 +205,18 @@ def exam_conflicting_registrations(spark: SparkSession, tables_dir: str) -> Data
     return P.conflicting_keys(read_table(spark, tables_dir, EXAM), "nu_inscricao")
 
 
-def exam_mean_score_by_school_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+def exam_mean_score_by_school_type(spark: SparkSession, tables_dir: str,
+                                   curated_zone: str | None = None) -> DataFrame:
     """Curated candidates and mean scores per decoded school administration type."""
-    return A.grouped_means(curated_from_table(spark, tables_dir), ["nm_dependencia_adm_esc"],
-                           SCORE_MEANS)
+    curated = curated_from_table(spark, tables_dir, curated_zone)
+    return A.grouped_means(curated, ["nm_dependencia_adm_esc"], SCORE_MEANS)
 
 
-def exam_mean_score_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def exam_mean_score_by_state(spark: SparkSession, tables_dir: str,
+                             curated_zone: str | None = None) -> DataFrame:
     """Curated candidates and mean scores per state of residence as stored."""
-    return A.grouped_means(curated_from_table(spark, tables_dir), [STATE], SCORE_MEANS)
+    curated = curated_from_table(spark, tables_dir, curated_zone)
+    return A.grouped_means(curated, [STATE], SCORE_MEANS)
 
 
 def exam_distinct_registrations_by_state_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,15 +225,18 @@ def exam_distinct_registrations_by_state_approx(spark: SparkSession, tables_dir:
                                 "n_registrations")
 
 
-def exam_median_math_by_state_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+def exam_median_math_by_state_approx(spark: SparkSession, tables_dir: str,
+                                     curated_zone: str | None = None) -> DataFrame:
     """Approximate median mathematics score per state over the curated rows."""
-    return A.approx_median_by(curated_from_table(spark, tables_dir), [STATE], "nu_nota_mt",
-                              "median_mt")
+    curated = curated_from_table(spark, tables_dir, curated_zone)
+    return A.approx_median_by(curated, [STATE], "nu_nota_mt", "median_mt")
 
 
-def exam_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def exam_label_counts(spark: SparkSession, tables_dir: str,
+                      curated_zone: str | None = None) -> DataFrame:
     """Curated rows per year, label column and label value."""
-    return P.value_counts(curated_from_table(spark, tables_dir), [YEAR], LABEL_COLUMNS)
+    curated = curated_from_table(spark, tables_dir, curated_zone)
+    return P.value_counts(curated, [YEAR], LABEL_COLUMNS)
 
 
 def exam_code_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

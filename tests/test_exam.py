@@ -48,3 +48,14 @@ def test_conform_has_no_nulls(spark):
     df = E.exam_conform_schema(spark, tables("odd"))
     nulls = df.select([F.count_if(F.col(c).isNull()).alias(c) for c in df.columns]).first()
     assert all(v == 0 for v in nulls.asDict().values())
+
+
+def test_reports_read_an_existing_curated_zone(spark, scratch):
+    from microlake.sources.zones import write_zone
+
+    zone = f"{scratch}/curated"
+    write_zone(E.curated_from_table(spark, tables("sf0.01")), zone)
+    from_zone = E.exam_mean_score_by_state(spark, tables("sf0.01"), curated_zone=zone)
+    assert_same(from_zone, tables("sf0.01"), E.MEAN_SCORES_BY_STATE_SQL)
+    counts = E.exam_label_counts(spark, tables("sf0.01"), curated_zone=zone)
+    assert_same(counts, tables("sf0.01"), E.LABEL_COUNTS_SQL)
