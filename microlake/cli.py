@@ -45,7 +45,8 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(sorted(registry)))
         return 0
     if not (args.job and args.tables_dir and args.output_dir) or args.job not in registry:
-        parser.error(f"give a job ({', '.join(sorted(registry))}), a tables folder and an output folder")
+        names = ", ".join(sorted(registry))
+        parser.error(f"give a job ({names}), a tables folder and an output folder")
     spark = SparkSession.builder.appName(f"microlake-{args.job}").getOrCreate()
     registry[args.job](spark, args.tables_dir).write.mode("overwrite").parquet(args.output_dir)
     return 0

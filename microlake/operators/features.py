@@ -66,7 +66,9 @@ def catalog_entries(catalog: DataFrame, name_col: str = "coluna", type_col: str
         F.col(type_col).alias("type"),
         F.monotonically_increasing_id().alias("pos"),
     )
-    first = ordered.groupBy("name").agg(F.min_by("type", "pos").alias("type"), F.min("pos").alias("pos"))
+    first = ordered.groupBy("name").agg(
+        F.min_by("type", "pos").alias("type"), F.min("pos").alias("pos")
+    )
     return [(r["name"], r["type"]) for r in first.orderBy("pos").collect()]
 
 
@@ -94,7 +96,8 @@ def conform(
         if kind == "Long":
             whole = source if types[name] in ("bigint", "int", "smallint", "tinyint") \
                 else source.cast("string").try_cast("bigint")
-            projection.append(F.coalesce(whole.cast("bigint"), F.lit(long_sentinel).cast("bigint")).alias(name))
+            sentinel = F.lit(long_sentinel).cast("bigint")
+            projection.append(F.coalesce(whole.cast("bigint"), sentinel).alias(name))
         else:
             projection.append(
                 F.coalesce(F.upper(source.cast("string")), F.lit(text_sentinel)).alias(name)

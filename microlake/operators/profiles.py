@@ -84,6 +84,9 @@ def conflicting_keys(df: DataFrame, key: str) -> DataFrame:
     versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
     return (
         versions.groupBy(key)
-        .agg(F.sum("__copies").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
+        .agg(
+            F.sum("__copies").cast("bigint").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_versions"),
+        )
         .where(F.col("n_versions") >= 2)
     )

@@ -224,7 +224,8 @@ def read_term_counts(spark: SparkSession, root: str, terms: Sequence[str]) -> Da
 
 def read_hour_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current running count of distinct messages per creation hour."""
-    return _read_counts(spark, join(root, "hour_messages"), "window_start timestamp, n_messages bigint")
+    return _read_counts(spark, join(root, "hour_messages"),
+                        "window_start timestamp, n_messages bigint")
 
 
 def first_deliveries(captured: DataFrame) -> DataFrame:
