@@ -12,7 +12,7 @@ from microlake.functions.codebooks import TRACKED_TERMS
 from microlake.sources.tables import read_table
 from microlake.streaming import capture as C
 from microlake.streaming.messages import decode_messages, quarantine, track
-from microlake.workspace import run_dir
+from microlake.workspace import join, run_dir
 
 POSTS = "post_stream"
 CAPTURE_COLUMNS = ["stream_offset", "received_at", "id", "text"]
@@ -75,16 +75,18 @@ def post_top_accounts(spark: SparkSession, tables_dir: str, n: int = 10) -> Data
 
 def post_keyword_counts_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running deliveries and distinct messages per tracked term, kept as stream state."""
-    root = run_dir(spark, "post_counts_by_term")
-    C.run_running_counts(post_stream_source(spark, tables_dir), root, TRACKED_TERMS,
+    capture = capture_posts(spark, post_stream_source(spark, tables_dir), "post_counts_by_term")
+    root = join(capture.root, "counts")
+    C.run_running_counts(C.captured_stream(spark, capture), root, TRACKED_TERMS,
                          reports=["terms"])
     return C.read_term_counts(spark, root, TRACKED_TERMS)
 
 
 def post_keyword_counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running distinct messages per hour of creation, kept as stream state."""
-    root = run_dir(spark, "post_counts_by_hour")
-    C.run_running_counts(post_stream_source(spark, tables_dir), root, TRACKED_TERMS,
+    capture = capture_posts(spark, post_stream_source(spark, tables_dir), "post_counts_by_hour")
+    root = join(capture.root, "counts")
+    C.run_running_counts(C.captured_stream(spark, capture), root, TRACKED_TERMS,
                          reports=["hours"])
     return C.read_hour_counts(spark, root)
 

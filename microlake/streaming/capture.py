@@ -6,8 +6,9 @@ makes each micro-batch land exactly once: a query restarted on its checkpoint re
 stored offsets, and a batch that had already been written before a stop is skipped instead
 of written again. Output folders are partitioned by the run's start time.
 
-Running counts per term and per creation hour are stateful streaming aggregations whose
-current totals are rewritten after every micro-batch. The same reports, and the first
+Running counts per term and per creation hour are stateful streaming aggregations over the
+capture's committed matches, read as a stream, with their current totals rewritten after
+every micro-batch. The same reports, and the first
 delivery per message, are also plain aggregations over the captured files, which can be
 rerun at any time and partially aggregate on every executor.
 """
@@ -138,37 +139,42 @@ def _overwrite_batch(path: str):
     return write
 
 
-def _term_hits(stream: DataFrame, terms: Sequence[str], payload: str) -> DataFrame:
-    matched = track(decode_messages(stream, payload), terms)
-    return matched.select("id", "created_at",
-                          F.explode(matched_terms(F.col("text"), terms)).alias("term"))
+def captured_stream(spark: SparkSession, capture: Capture,
+                    files_per_batch: int | None = None) -> DataFrame:
+    """The committed matches of a capture as a stream. The file sink's commit log is the
+    source's file list, so only whole committed batches are read, each once."""
+    reader = (spark.readStream.schema(CAPTURED_SCHEMA)
+              .option("timestampFormat", TIMESTAMP_FORMAT))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.json(capture.matches)
 
 
 def start_running_counts(
-    stream: DataFrame,
+    matches: DataFrame,
     root: str,
     terms: Sequence[str],
     trigger: dict | None = None,
-    payload: str = "payload",
     reports: Sequence[str] = ("terms", "hours"),
 ) -> list[StreamingQuery]:
-    """Running counts kept as streaming state, each rewritten below ``root`` after every
-    micro-batch: deliveries per term, distinct message ids per term, and distinct message ids
-    per UTC creation hour (late messages update their old hour).
-
-    Distinct counts deduplicate (term, id) and (hour, id) pairs in the state store before
-    counting, so a redelivered message is counted once however late it comes back. That
-    state grows with the distinct ids; deployments keep it in the RocksDB state store.
-    ``reports`` picks which counts to keep: "terms", "hours" or both.
+    """Running counts over a stream of matched messages (``id``, ``text``, ``created_at``,
+    such as ``captured_stream``), kept as streaming state and rewritten below ``root`` after
+    every micro-batch: deliveries per term, distinct message ids per term, and distinct
+    message ids per UTC creation hour (late messages update their old hour).
+
+    Reading the capture's output means payloads are decoded once, by the capture. Distinct
+    counts deduplicate (term, id) and (hour, id) pairs in the state store before counting,
+    so a redelivered message is counted once however late it comes back. That state grows
+    with the distinct ids; deployments keep it in the RocksDB state store. ``reports`` picks
+    which counts to keep: "terms", "hours" or both.
     """
     trigger = trigger or {"availableNow": True}
-    hits = _term_hits(stream, terms, payload)
+    hits = matches.select("id", F.explode(matched_terms(F.col("text"), terms)).alias("term"))
     deliveries = hits.groupBy("term").agg(F.count(F.lit(1)).alias("n_deliveries"))
     messages = (hits.where(F.col("id").isNotNull()).dropDuplicates(["term", "id"])
                 .groupBy("term").agg(F.count(F.lit(1)).alias("n_messages")))
     hourly = (
-        track(decode_messages(stream, payload), terms)
-        .where(F.col("created_at").isNotNull())
+        matches.where(F.col("created_at").isNotNull())
         .withColumn("window_start", F.window("created_at", "1 hour").start)
         .dropDuplicates(["window_start", "id"])
         .groupBy("window_start")
@@ -191,13 +197,12 @@ def start_running_counts(
     return started
 
 
-def run_running_counts(stream: DataFrame, root: str, terms: Sequence[str], **kwargs) -> None:
+def run_running_counts(matches: DataFrame, root: str, terms: Sequence[str], **kwargs) -> None:
     """Update the running counts with everything available now and wait for them."""
-    for query in start_running_counts(stream, root, terms, {"availableNow": True}, **kwargs):
+    for query in start_running_counts(matches, root, terms, {"availableNow": True}, **kwargs):
         query.awaitTermination()
 
 
-
 def _read_counts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A running-count table, or an empty one when no micro-batch has run yet."""
     try:

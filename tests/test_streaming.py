@@ -123,14 +123,17 @@ def test_batch_written_before_a_stop_is_not_written_again(spark, messages, scrat
 
 def test_running_counts_update_across_runs(spark, messages, scratch):
     source = os.path.join(scratch, "source")
+    capture = C.Capture(os.path.join(scratch, "capture"))
     root = os.path.join(scratch, "counts")
     _land(spark, messages, source, [0, 1, 2, 3])
-    C.run_running_counts(PO.post_stream_source(spark, source, "*.parquet"), root, TRACKED_TERMS)
+    C.run_capture(PO.post_stream_source(spark, source, "*.parquet"), capture, TRACKED_TERMS)
+    C.run_running_counts(C.captured_stream(spark, capture), root, TRACKED_TERMS)
     first = {r["term"]: (r["n_messages"], r["n_deliveries"])
              for r in C.read_term_counts(spark, root, TRACKED_TERMS).collect()}
     assert first["Disney+"] == (1, 1) and first["Pixar"] == (0, 0)
     _land(spark, messages, source, [4, 5, 6, 7, 8])
-    C.run_running_counts(PO.post_stream_source(spark, source, "*.parquet"), root, TRACKED_TERMS)
+    C.run_capture(PO.post_stream_source(spark, source, "*.parquet"), capture, TRACKED_TERMS)
+    C.run_running_counts(C.captured_stream(spark, capture), root, TRACKED_TERMS)
     running = {r["term"]: (r["n_messages"], r["n_deliveries"])
                for r in C.read_term_counts(spark, root, TRACKED_TERMS).collect()}
     batch = {r["term"]: (r["n_messages"], r["n_deliveries"]) for r in
