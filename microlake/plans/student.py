@@ -26,7 +26,7 @@ from microlake.operators import profiles as P
 from microlake.operators import relational as R
 from microlake.operators.features import center, parse_decimals, power, recode_values
 from microlake.plans.common import warehouse_connection
-from microlake.sources.archives import bind_header, read_archive_lines
+from microlake.sources.archives import read_archive_columns
 from microlake.sources.delimited import read_decimal_comma, read_delimited, write_delimited
 from microlake.sources.sinks import preview_json, write_json
 from microlake.sources.tables import read_table
@@ -99,8 +99,7 @@ def read_student_archives(spark: SparkSession, archives: str, member_glob: str =
     """Student rows from text members inside ZIP archives: arquivo is the member path,
     nu_linha the line number (the header is line 1), other columns as written with numeric
     codes typed. Rows are spread over the cluster after each member is read."""
-    lines = read_archive_lines(spark, archives, member_glob)
-    bound = bind_header(lines, columns, sep=";")
+    bound = read_archive_columns(spark, archives, columns, member_glob, sep=";")
     typed = bound.select(
         F.col("member").alias("arquivo"),
         F.col("line_number").alias("nu_linha"),

@@ -166,3 +166,18 @@ def test_warehouse_overwrite_and_append(spark):
     W.write_table(df, connection, "t_append", mode="overwrite")
     W.write_table(df, connection, "t_append", mode="append")
     assert W.read_table(spark, connection, "t_append").count() == 2 * len(ROWS)
+
+
+def test_header_positions_match_header_binding(spark, scratch):
+    folder = os.path.join(scratch, "zips")
+    os.makedirs(folder)
+    _write_archive(os.path.join(folder, "a.zip"), {
+        "x/1.txt": "a;b;c\n1;;3\n4;5;6\n",
+        "x/2.txt": "c;a\n7;8\n;9\n",
+    })
+    by_header = AR.bind_header(AR.read_archive_lines(spark, folder), ["a", "b", "c"], sep=";")
+    by_position = AR.read_archive_columns(spark, folder, ["a", "b", "c"], sep=";")
+    rows = sorted(map(tuple, by_position.collect()), key=str)
+    assert rows == sorted(map(tuple, by_header.collect()), key=str)
+    assert rows == sorted([("x/1.txt", 2, "1", None, "3"), ("x/1.txt", 3, "4", "5", "6"),
+                           ("x/2.txt", 2, "8", None, "7"), ("x/2.txt", 3, "9", None, None)], key=str)
