@@ -238,7 +238,9 @@ def student_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = narrow_features(read_table(spark, tables_dir, SURVEY))
     path = join(run_dir(spark, "student_csv_sink"), "text")
     write_delimited(features, path)
-    return read_delimited(spark, path, schema=NARROW_SCHEMA)
+    # Quoted fields may hold line breaks, so records are read across lines (each written file
+    # is then one read task, which is bounded by how the rows were written).
+    return read_delimited(spark, path, schema=NARROW_SCHEMA, multiline=True)
 
 
 def student_warehouse_append(spark: SparkSession, tables_dir: str,
