@@ -181,3 +181,14 @@ def test_header_positions_match_header_binding(spark, scratch):
     assert rows == sorted(map(tuple, by_header.collect()), key=str)
     assert rows == sorted([("x/1.txt", 2, "1", None, "3"), ("x/1.txt", 3, "4", "5", "6"),
                            ("x/2.txt", 2, "8", None, "7"), ("x/2.txt", 3, "9", None, None)], key=str)
+
+
+def test_null_tokens_are_opt_in(spark, scratch):
+    path = os.path.join(scratch, "tokens.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("a,b\nNA,1\nN/A,2\nx,NA\n")
+    plain = D.read_delimited(spark, path, schema="a string, b string")
+    assert sorted(r["a"] for r in plain.collect()) == ["N/A", "NA", "x"]
+    tokens = D.read_delimited(spark, path, schema="a string, b string", null_tokens=["NA"])
+    assert sorted(map(tuple, tokens.collect()), key=str) == sorted(
+        [(None, "1"), ("N/A", "2"), ("x", None)], key=str)
