@@ -149,3 +149,24 @@ def test_running_counts_before_any_batch(spark, scratch):
               for r in C.read_term_counts(spark, root, TRACKED_TERMS).collect()}
     assert counts == {t: (0, 0) for t in TRACKED_TERMS}
     assert C.read_hour_counts(spark, root).count() == 0
+
+
+def test_continuous_capture_picks_up_new_files(spark, messages, scratch):
+    source = os.path.join(scratch, "source")
+    capture = C.Capture(os.path.join(scratch, "capture"))
+    _land(spark, messages, source, [0, 1, 2])
+    stream = PO.post_stream_source(spark, source, "*.parquet", files_per_batch=1)
+    queries = C.start_capture(stream, capture, TRACKED_TERMS, stamp="live",
+                              trigger={"processingTime": "500 milliseconds"})
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        assert sorted(r["stream_offset"] for r in C.read_captured(spark, capture).collect()) == [0]
+        _land(spark, messages, source, [3, 4, 5, 6, 7, 8])
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    assert sorted(r["stream_offset"] for r in C.read_captured(spark, capture).collect()) == [0, 4, 6, 7]
+    assert sorted(r["stream_offset"] for r in C.read_quarantine(spark, capture).collect()) == [2, 5, 8]
