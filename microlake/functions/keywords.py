@@ -2,7 +2,10 @@
 
 A term matches, ignoring case, where neither neighbour is a letter, a digit of any script or
 '_'. Terms are escaped literally, so 'Disney+' is the seven characters, and each term gets its
-own lookaround bounds instead of ``\\b``, which fails next to a '+'.
+own bounds instead of ``\\b``, which fails next to a '+'. The left bound consumes the
+preceding character rather than looking behind: Java's lookbehind steps back one UTF-16 unit
+and would take the second half of a letter outside the Basic Multilingual Plane (such as
+'𝐀') for a non-letter. Only whether a match exists is used, so consuming it is harmless.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ _WORD_CHAR = r"[\p{L}\p{N}_]"
 def term_pattern(terms: Sequence[str]) -> str:
     """Java regular expression that finds any of ``terms`` as a whole term, ignoring case."""
     alternatives = "|".join(re.escape(term) for term in terms)
-    return f"(?iu)(?<!{_WORD_CHAR})(?:{alternatives})(?!{_WORD_CHAR})"
+    return f"(?iu)(?:^|[^\\p{{L}}\\p{{N}}_])(?:{alternatives})(?!{_WORD_CHAR})"
 
 
 def mentions_any(text: Column, terms: Sequence[str]) -> Column:

@@ -14,6 +14,7 @@ PIECES = [
     "Pixar", "pixar", "PIXAR", "Pixár", "Avengers", "avengers", "AVENGERS", "StarWars",
     "starwars", "Star", "Wars", " ", "  ", "_", "#", "@", "(", ")", ".", ",", ":", "!", "-",
     "2", "٣", "²", "é", "ã", "ñ", "x", "Z", "ſ", "K", "🍿", "✨", "\n", "\t", "ι",
+    "\U0001d400", "\U0001d7d8", "〇", "ǅ",
 ]
 
 

@@ -170,3 +170,10 @@ def test_continuous_capture_picks_up_new_files(spark, messages, scratch):
             q.stop()
     assert sorted(r["stream_offset"] for r in C.read_captured(spark, capture).collect()) == [0, 4, 6, 7]
     assert sorted(r["stream_offset"] for r in C.read_quarantine(spark, capture).collect()) == [2, 5, 8]
+
+
+def test_letters_outside_the_basic_plane_bound_terms(spark):
+    # A mathematical bold A and a mathematical double-struck zero are a letter and a digit.
+    df = spark.createDataFrame([("\U0001d400Pixar",), ("Pixar\U0001d7d8",), ("🍿Pixar",)], "text string")
+    got = [r["t"] for r in df.select(matched_terms(F.col("text"), TRACKED_TERMS).alias("t")).collect()]
+    assert got == [[], [], ["Pixar"]]
