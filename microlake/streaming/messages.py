@@ -11,6 +11,19 @@ from microlake.functions.keywords import matched_terms, mentions_any
 
 # A JSON object starts with '{' after optional JSON white space.
 _OBJECT_START = r"^[ \t\r\n]*\{"
+def _single_object(payload):
+    """True when nothing but white space follows the first JSON value of ``payload``.
+
+    Spark's JSON parsers read the first value and ignore the rest, so '{"a":1} x' or two
+    concatenated objects would pass a plain parse. Wrapped as ``[payload]`` the text must be
+    an array of one element, and wrapped as ``{"w": payload}`` an object of one key. Trailing
+    text slips through the first wrapper only if it starts with ']' and through the second
+    only if it starts with '}', so passing both leaves nothing but white space after the
+    value. Both checks are Spark's own streaming JSON parser, with no per-character Python.
+    """
+    as_array = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]")))
+    as_object = F.size(F.json_object_keys(F.concat(F.lit('{"w":'), payload, F.lit("}"))))
+    return (as_array == 1) & (as_object == 1)
 
 
 def decode_messages(df: DataFrame, payload: str = "payload") -> DataFrame:
@@ -19,13 +32,18 @@ def decode_messages(df: DataFrame, payload: str = "payload") -> DataFrame:
     when absent or unreadable.
 
     Parsing is Spark's own JSON-to-variant parser, done once per message; fields are then
-    read from the variant without parsing again.
+    read from the variant without parsing again. Text after the first object (trailing
+    garbage, a second object) makes the payload unparseable.
     """
-    variant = F.try_parse_json(F.col(payload))
-    parsed = variant.isNotNull() & F.col(payload).rlike(_OBJECT_START)
+    text = F.col(payload)
     return (
-        df.withColumn("__v", F.when(parsed, variant))
-        .withColumn("parsed", F.coalesce(parsed, F.lit(False)))
+        df.withColumn("__v", F.try_parse_json(text))
+        .withColumn(
+            "parsed",
+            F.coalesce(F.col("__v").isNotNull() & text.rlike(_OBJECT_START)
+                       & _single_object(text), F.lit(False)),
+        )
+        .withColumn("__v", F.when(F.col("parsed"), F.col("__v")))
         .withColumn("id", F.try_variant_get("__v", "$.id", "bigint"))
         .withColumn("text", F.try_variant_get("__v", "$.text", "string"))
         .withColumn(

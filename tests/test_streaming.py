@@ -177,3 +177,22 @@ def test_letters_outside_the_basic_plane_bound_terms(spark):
     df = spark.createDataFrame([("\U0001d400Pixar",), ("Pixar\U0001d7d8",), ("🍿Pixar",)], "text string")
     got = [r["t"] for r in df.select(matched_terms(F.col("text"), TRACKED_TERMS).alias("t")).collect()]
     assert got == [[], [], ["Pixar"]]
+
+
+@pytest.mark.parametrize("payload,parsed", [
+    ('{"id":1,"text":"Pixar"}', True),
+    ('  {"id":1,"text":"Pixar"}\n', True),
+    ('{"id":1,"text":"a }{ b"}', True),
+    ('{"id":1,"text":"Pixar"} x', False),
+    ('{"id":1,"text":"Pixar"}{"id":2}', False),
+    ('{"id":1,"text":"Pixar"}]}', False),
+    ('{"id":1,"text":"Pixar"}}', False),
+    ('{"id":1,"text":"Pixar"},{"id":2}', False),
+    ('{"id":1,"text":"Pixar"} // note', False),
+    ('[{"id":1}]', False),
+    ('"Pixar"', False),
+])
+def test_only_one_whole_object_parses(spark, payload, parsed):
+    # Payloads made up for the test, including deliberately malformed ones.
+    df = spark.createDataFrame([(payload,)], "payload string")
+    assert decode_messages(df).first()["parsed"] is parsed
