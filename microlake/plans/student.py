@@ -212,8 +212,9 @@ def student_select_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def student_attach_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature columns derived separately and attached to the base rows by source line.
 
-    Under the table's promise, rows sharing (arquivo, nu_linha) are copies, so keeping one
-    row per key is the full-row deduplication; copies are combined map-side first. The base
+    Under the table's promise, rows sharing (arquivo, nu_linha) are copies, so the distinct
+    rows of the few columns used are one row per key, as full-row deduplication would give;
+    copies are combined map-side first, in a hash aggregation. The base
     is checkpointed to the shared folder once: the parts and the age mean read it instead of
     repeating the scan and deduplication, and the checkpoint keeps its hash partitioning by
     key, so the parts join back without another shuffle.
@@ -221,8 +222,7 @@ def student_attach_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = read_table(spark, tables_dir, SURVEY)
     shared_dir(spark)
     base = (
-        feature_filter(rows.select(*KEY, "nu_idade", "nt_ger", "qe_i01", "qe_i02")
-                       .dropDuplicates(KEY))
+        feature_filter(rows.select(*KEY, "nu_idade", "nt_ger", "qe_i01", "qe_i02").distinct())
         .select(*KEY, "nu_idade", "qe_i01", "qe_i02")
         .checkpoint(eager=True)
     )
