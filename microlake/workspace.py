@@ -8,7 +8,6 @@ and Spark runs in local mode (tests, a laptop); on a cluster the setting is requ
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -60,9 +59,3 @@ def local_path(path: str) -> str:
 
 def is_local_master(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
-
-
-def ensure_local_dir(path: str) -> str:
-    """Create a local folder (only used for paths on the local file system)."""
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
