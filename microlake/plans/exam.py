@@ -94,7 +94,7 @@ def exam_lake(
     spark: SparkSession,
     raw_files: str | Sequence[str],
     root: str,
-    connection: Mapping[str, str],
+    connection: Mapping[str, str] | None,
     table: str = "exam_curated",
     schema: StructType | None = None,
     catalog_file: str | None = None,
@@ -112,7 +112,8 @@ def exam_lake(
     extra shuffle, and the state count becomes a separate pass). Without a shuffle the staged
     files per year follow the input splits, so raise ``spark.sql.files.maxPartitionBytes``
     (for example to 1g) for fewer, larger files on very large inputs. Rerunning on the same
-    input leaves the same zones and table.
+    input leaves the same zones and table. With ``connection`` None the warehouse step is left
+    out, for warehouses that bulk-load the curated zone themselves.
     """
     raw = read_raw_exam_files(spark, raw_files, schema)
     if catalog_file:
@@ -143,7 +144,8 @@ def exam_lake(
     write_zone(curate(rows), curated_path)
 
     published = read_zone(spark, curated_path)
-    write_table(published, connection, table, mode="overwrite")
+    if connection is not None:
+        write_table(published, connection, table, mode="overwrite")
     return ExamLakeRun(published, state_rows, staged_path, curated_path)
 
 

@@ -104,3 +104,11 @@ def test_fixed_partitions_give_the_same_lake(spark, scratch):
                         connection, table="lake_fixed", schema=SCHEMA, partitions=7)
     assert default.state_rows == fixed.state_rows == 4
     assert _rows(default.curated) == _rows(fixed.curated)
+
+
+def test_lake_without_warehouse(spark, scratch):
+    raw = os.path.join(scratch, "landing")
+    _write(raw, "MICRODADOS_A.csv", [HEADER] + LINES_A)
+    run = E.exam_lake(spark, os.path.join(raw, "*.csv"), os.path.join(scratch, "lake"), None,
+                      schema=SCHEMA)
+    assert run.state_rows == 2 and run.curated.count() == 2
