@@ -28,18 +28,33 @@ def recode_values(df: DataFrame, specs: Iterable[tuple]) -> DataFrame:
     return df.withColumns({out: X.recode(source, codebook) for source, out, codebook in specs})
 
 
-def center(df: DataFrame, column: str, out: str) -> DataFrame:
-    """``out = column - mean(column)`` with the mean over all rows of ``df``.
-
-    The mean is a one-row aggregate joined back by broadcast: a global window would pull
-    every row into a single task. The input is read twice, so stage costly inputs first.
+def center(df: DataFrame, column: str, out: str, by: Sequence[str] = ()) -> DataFrame:
+    """``out = column - mean(column)``, the mean taken over all rows of ``df`` or, with
+    ``by``, over the rows of the same group (NULL is a group).
+
+    The overall mean is a one-row aggregate joined back by broadcast: a global window would
+    pull every row into a single task. Group means are one row per group, joined back on the
+    group with null-safe equality; adaptive execution broadcasts them when their measured
+    size allows. The input is read twice, so stage costly inputs first.
     """
     value = X.nan_to_null(F.col(column))
-    mean_row = df.agg(F.avg(value).alias("__mean"))
+    if not by:
+        mean_row = df.agg(F.avg(value).alias("__mean"))
+        return (
+            df.crossJoin(F.broadcast(mean_row))
+            .withColumn(out, value.cast("double") - F.col("__mean"))
+            .drop("__mean")
+        )
+    means = df.groupBy(*by).agg(F.avg(value).alias("__mean"))
+    means = means.select(*[F.col(c).alias(f"__by_{c}") for c in by], "__mean")
+    condition = None
+    for c in by:
+        part = F.col(c).eqNullSafe(F.col(f"__by_{c}"))
+        condition = part if condition is None else condition & part
+    joined = df.join(means, condition, "inner")
     return (
-        df.crossJoin(F.broadcast(mean_row))
-        .withColumn(out, value.cast("double") - F.col("__mean"))
-        .drop("__mean")
+        joined.withColumn(out, value.cast("double") - F.col("__mean"))
+        .drop("__mean", *[f"__by_{c}" for c in by])
     )
 
 

@@ -233,6 +233,15 @@ def student_attach_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attached.select(*KEY, "nu_idade", "idadecent", "idade2", "estcivil", "cor")
 
 
+def student_features_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six-column feature table with age centred within each survey year, so that the
+    two yearly cohorts are not pooled; the year leads the columns."""
+    kept = feature_filter(read_table(spark, tables_dir, SURVEY))
+    centred = center(kept, "nu_idade", "idadecent", by=["nu_ano"])
+    squared = power(centred, "idadecent", 2, "idade2")
+    return recode_values(squared, RECODES).select("nu_ano", *NARROW_COLUMNS)
+
+
 def student_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the six-column feature table as comma-separated text and read it back."""
     features = narrow_features(read_table(spark, tables_dir, SURVEY))
@@ -423,3 +432,16 @@ SELECT co_grupo, count(*) AS n_rows,
     AS n_kept
 FROM student_survey GROUP BY co_grupo
 """
+
+FEATURES_BY_YEAR_SQL = f"""
+WITH kept AS ({KEPT_STUDENTS_SQL}),
+m AS (SELECT nu_ano, avg(nu_idade) AS m FROM kept GROUP BY nu_ano)
+SELECT kept.nu_ano, co_grupo, tp_sexo,
+       CASE qe_i02 WHEN 'A' THEN 'Branca' WHEN 'B' THEN 'Preta' WHEN 'C' THEN 'Amarela'
+         WHEN 'D' THEN 'Parda' WHEN 'E' THEN 'Indigena' WHEN 'F' THEN '' WHEN ' ' THEN ''
+         ELSE qe_i02 END AS cor,
+       CASE qe_i01 WHEN 'A' THEN 'Solteiro' WHEN 'B' THEN 'Casado' WHEN 'C' THEN 'Separado'
+         WHEN 'D' THEN 'Viuvo' WHEN 'E' THEN 'Outro' ELSE qe_i01 END AS estcivil,
+       nu_idade - m AS idadecent, (nu_idade - m) * (nu_idade - m) AS idade2
+FROM kept JOIN m ON kept.nu_ano IS NOT DISTINCT FROM m.nu_ano
+"""

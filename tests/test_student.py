@@ -19,6 +19,7 @@ CASES = [
     (S.student_mean_score_by_colour, S.MEAN_SCORE_BY_COLOUR_SQL),
     (S.student_missing_profile, S.MISSING_PROFILE_SQL),
     (S.student_filter_profile, S.FILTER_PROFILE_SQL),
+    (S.student_features_by_year, S.FEATURES_BY_YEAR_SQL),
 ]
 
 
@@ -62,3 +63,11 @@ def test_filter_profile_adds_up(spark):
         assert r["n_age_out"] + r["n_score_missing"] + r["n_score_not_positive"] + r["n_kept"] == r["n_rows"]
     kept = S.student_open_range_filter(spark, tables("odd")).count()
     assert sum(r["n_kept"] for r in rows) == kept
+
+
+def test_centring_by_year_sums_to_zero_in_each_year(spark):
+    from pyspark.sql import functions as F
+
+    sums = S.student_features_by_year(spark, tables("odd")).groupBy("nu_ano").agg(
+        F.sum("idadecent").alias("s")).collect()
+    assert sums and all(abs(r["s"]) < 1e-6 for r in sums)
