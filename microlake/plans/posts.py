@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from microlake.functions.codebooks import TRACKED_TERMS
-from microlake.sources.tables import read_table
+from microlake.sources.tables import read_table, table_path
 from microlake.streaming import capture as C
 from microlake.streaming.messages import decode_messages, quarantine, track
 from microlake.workspace import join, run_dir
@@ -18,19 +18,23 @@ POSTS = "post_stream"
 CAPTURE_COLUMNS = ["stream_offset", "received_at", "id", "text"]
 
 
-def post_stream_source(spark: SparkSession, folder: str, file_glob: str = f"{POSTS}*.parquet",
+def post_stream_source(spark: SparkSession, path: str,
                        files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files of the post stream under ``folder`` as a streaming source; new
+    """The Parquet files at ``path`` (a folder, a file or a glob) as a streaming source; new
     files are picked up as they land, oldest first."""
-    schema = spark.read.parquet(folder).schema if file_glob is None else (
-        spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    )
-    reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def post_table_stream(spark: SparkSession, folder: str,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """The ``post_stream`` table of a tables ``folder`` as a stream, whether the table is one
+    Parquet file or a folder of them. A stream cannot start from a single file path, so the
+    table is named by a glob that matches exactly its own name."""
+    path = table_path(folder, POSTS)
+    return post_stream_source(spark, f"{path[:-1]}[{path[-1]}]", files_per_batch)
 
 
 def capture_posts(spark: SparkSession, source: DataFrame, job: str,
@@ -57,25 +61,25 @@ def post_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def post_keyword_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capture the post stream into JSON lines and read back the captured matches."""
-    capture = capture_posts(spark, post_stream_source(spark, tables_dir), "post_keyword_capture")
+    capture = capture_posts(spark, post_table_stream(spark, tables_dir), "post_keyword_capture")
     return C.read_captured(spark, capture).select(*CAPTURE_COLUMNS)
 
 
 def post_capture_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured messages, one row per message id from its first delivery."""
-    capture = capture_posts(spark, post_stream_source(spark, tables_dir), "post_capture_dedup")
+    capture = capture_posts(spark, post_table_stream(spark, tables_dir), "post_capture_dedup")
     return C.first_deliveries(C.read_captured(spark, capture))
 
 
 def post_top_accounts(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The accounts behind the most captured messages (top ``n``), from the capture."""
-    capture = capture_posts(spark, post_stream_source(spark, tables_dir), "post_top_accounts")
+    capture = capture_posts(spark, post_table_stream(spark, tables_dir), "post_top_accounts")
     return C.top_accounts(C.read_captured(spark, capture), n)
 
 
 def post_keyword_counts_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running deliveries and distinct messages per tracked term, kept as stream state."""
-    capture = capture_posts(spark, post_stream_source(spark, tables_dir), "post_counts_by_term")
+    capture = capture_posts(spark, post_table_stream(spark, tables_dir), "post_counts_by_term")
     root = join(capture.root, "counts")
     C.run_running_counts(C.captured_stream(spark, capture), root, TRACKED_TERMS,
                          reports=["terms"])
@@ -84,7 +88,7 @@ def post_keyword_counts_by_term(spark: SparkSession, tables_dir: str) -> DataFra
 
 def post_keyword_counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running distinct messages per hour of creation, kept as stream state."""
-    capture = capture_posts(spark, post_stream_source(spark, tables_dir), "post_counts_by_hour")
+    capture = capture_posts(spark, post_table_stream(spark, tables_dir), "post_counts_by_hour")
     root = join(capture.root, "counts")
     C.run_running_counts(C.captured_stream(spark, capture), root, TRACKED_TERMS,
                          reports=["hours"])

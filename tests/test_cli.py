@@ -8,6 +8,7 @@ def test_lists_jobs():
     names = cli.jobs()
     assert "exam_mean_score_by_state" in names and "post_keyword_filter" in names
     assert "exam_lake" not in names and "post_stream_source" not in names
+    assert "post_table_stream" not in names
     assert "student_features_narrow" in names and "passenger_json_export" in names
     assert all(callable(f) for f in names.values())
 

@@ -85,12 +85,12 @@ def test_capture_equals_batch_and_restart_adds_nothing(spark, messages, scratch)
     source = os.path.join(scratch, "source")
     capture = C.Capture(os.path.join(scratch, "capture"))
     _land(spark, messages, source, [0, 1, 2, 3])
-    stream = PO.post_stream_source(spark, source, "*.parquet")
+    stream = PO.post_stream_source(spark, source)
     C.run_capture(stream, capture, TRACKED_TERMS, stamp="run-1")
     _land(spark, messages, source, [4, 5, 6, 7, 8])
-    C.run_capture(PO.post_stream_source(spark, source, "*.parquet"), capture, TRACKED_TERMS,
+    C.run_capture(PO.post_stream_source(spark, source), capture, TRACKED_TERMS,
                   stamp="run-2")
-    C.run_capture(PO.post_stream_source(spark, source, "*.parquet"), capture, TRACKED_TERMS,
+    C.run_capture(PO.post_stream_source(spark, source), capture, TRACKED_TERMS,
                   stamp="run-3")
     got = sorted(r["stream_offset"] for r in C.read_captured(spark, capture).collect())
     batch = sorted(r["stream_offset"] for r in track(decode_messages(messages), TRACKED_TERMS).collect())
@@ -105,7 +105,7 @@ def test_batch_written_before_a_stop_is_not_written_again(spark, messages, scrat
     source = os.path.join(scratch, "source")
     capture = C.Capture(os.path.join(scratch, "capture"))
     _land(spark, messages, source, [0, 1, 2, 3, 4])
-    C.run_capture(PO.post_stream_source(spark, source, "*.parquet"), capture, TRACKED_TERMS,
+    C.run_capture(PO.post_stream_source(spark, source), capture, TRACKED_TERMS,
                   stamp="run-1")
     # Forget that the last batch finished, as if the process had stopped right after writing.
     for name in ("matches", "quarantine"):
@@ -114,7 +114,7 @@ def test_batch_written_before_a_stop_is_not_written_again(spark, messages, scrat
         os.remove(os.path.join(commits, str(last)))
         if os.path.exists(os.path.join(commits, f".{last}.crc")):
             os.remove(os.path.join(commits, f".{last}.crc"))
-    C.run_capture(PO.post_stream_source(spark, source, "*.parquet"), capture, TRACKED_TERMS,
+    C.run_capture(PO.post_stream_source(spark, source), capture, TRACKED_TERMS,
                   stamp="run-2")
     got = sorted(r["stream_offset"] for r in C.read_captured(spark, capture).collect())
     assert got == [0, 4]
@@ -126,13 +126,13 @@ def test_running_counts_update_across_runs(spark, messages, scratch):
     capture = C.Capture(os.path.join(scratch, "capture"))
     root = os.path.join(scratch, "counts")
     _land(spark, messages, source, [0, 1, 2, 3])
-    C.run_capture(PO.post_stream_source(spark, source, "*.parquet"), capture, TRACKED_TERMS)
+    C.run_capture(PO.post_stream_source(spark, source), capture, TRACKED_TERMS)
     C.run_running_counts(C.captured_stream(spark, capture), root, TRACKED_TERMS)
     first = {r["term"]: (r["n_messages"], r["n_deliveries"])
              for r in C.read_term_counts(spark, root, TRACKED_TERMS).collect()}
     assert first["Disney+"] == (1, 1) and first["Pixar"] == (0, 0)
     _land(spark, messages, source, [4, 5, 6, 7, 8])
-    C.run_capture(PO.post_stream_source(spark, source, "*.parquet"), capture, TRACKED_TERMS)
+    C.run_capture(PO.post_stream_source(spark, source), capture, TRACKED_TERMS)
     C.run_running_counts(C.captured_stream(spark, capture), root, TRACKED_TERMS)
     running = {r["term"]: (r["n_messages"], r["n_deliveries"])
                for r in C.read_term_counts(spark, root, TRACKED_TERMS).collect()}
@@ -155,7 +155,7 @@ def test_continuous_capture_picks_up_new_files(spark, messages, scratch):
     source = os.path.join(scratch, "source")
     capture = C.Capture(os.path.join(scratch, "capture"))
     _land(spark, messages, source, [0, 1, 2])
-    stream = PO.post_stream_source(spark, source, "*.parquet", files_per_batch=1)
+    stream = PO.post_stream_source(spark, source, files_per_batch=1)
     queries = C.start_capture(stream, capture, TRACKED_TERMS, stamp="live",
                               trigger={"processingTime": "500 milliseconds"})
     try:
@@ -196,3 +196,11 @@ def test_only_one_whole_object_parses(spark, payload, parsed):
     # Payloads made up for the test, including deliberately malformed ones.
     df = spark.createDataFrame([(payload,)], "payload string")
     assert decode_messages(df).first()["parsed"] is parsed
+
+
+def test_table_stream_reads_a_table_written_as_a_folder(spark, messages, scratch):
+    tables_dir = os.path.join(scratch, "tables")
+    messages.repartition(3).write.parquet(os.path.join(tables_dir, "post_stream.parquet"))
+    capture = C.Capture(os.path.join(scratch, "capture"))
+    C.run_capture(PO.post_table_stream(spark, tables_dir), capture, TRACKED_TERMS)
+    assert sorted(r["stream_offset"] for r in C.read_captured(spark, capture).collect()) == [0, 4, 6, 7]
