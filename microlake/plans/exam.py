@@ -12,7 +12,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -234,6 +234,25 @@ def exam_median_math_by_state_approx(spark: SparkSession, tables_dir: str,
     return A.approx_median_by(curated, [STATE], "nu_nota_mt", "median_mt")
 
 
+def exam_score_bands_by_state(spark: SparkSession, tables_dir: str, band: int = 100,
+                              curated_zone: str | None = None) -> DataFrame:
+    """Distribution of the mathematics score per state of residence: curated candidates with
+    a score, per ``band``-point band (the band's lower bound), and their share of the state.
+
+    Rows are counted per (state, band) with map-side combining; the shares are then a window
+    over that small aggregate, partitioned by state.
+    """
+    curated = curated_from_table(spark, tables_dir, curated_zone)
+    score = F.col("nu_nota_mt")
+    counted = (
+        curated.where(score.isNotNull() & ~F.isnan(score))
+        .groupBy(STATE, (F.floor(score / band) * band).cast("int").alias("band_start"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_state = Window.partitionBy(STATE)
+    return counted.withColumn("share", F.col("n") / F.sum("n").over(per_state))
+
+
 def exam_label_counts(spark: SparkSession, tables_dir: str,
                       curated_zone: str | None = None) -> DataFrame:
     """Curated rows per year, label column and label value."""
@@ -439,3 +458,16 @@ FROM exam_candidates
 WHERE nu_ano <> -3
 GROUP BY nu_ano, sg_uf_residencia
 """
+
+SCORE_BANDS_BY_STATE_SQL = f"""
+WITH counted AS (
+  SELECT sg_uf_residencia, CAST(floor(nu_nota_mt / 100) * 100 AS INTEGER) AS band_start,
+         count(*) AS n
+  FROM ({CURATED_EXAM_SQL})
+  WHERE nu_nota_mt IS NOT NULL AND NOT isnan(nu_nota_mt)
+  GROUP BY ALL
+)
+SELECT sg_uf_residencia, band_start, n,
+       n / sum(n) OVER (PARTITION BY sg_uf_residencia) AS share
+FROM counted
+"""

@@ -38,3 +38,10 @@ def test_centring_broadcasts_a_single_row(spark):
     text = plan(S.student_age_center(spark, tables("sf0.01")))
     assert "BroadcastNestedLoopJoin" in text and "Window" not in text
     assert "BroadcastExchange IdentityBroadcastMode" in text
+
+
+def test_score_band_shares_use_a_window_partitioned_by_state(spark):
+    text = plan(E.exam_score_bands_by_state(spark, tables("sf0.01")))
+    assert "partial_count" in text
+    window = [line for line in text.splitlines() if "Window [" in line]
+    assert window and all("sg_uf_residencia" in line.split("],")[-1] for line in window)
