@@ -77,6 +77,12 @@ def post_top_accounts(spark: SparkSession, tables_dir: str, n: int = 10) -> Data
     return C.top_accounts(C.read_captured(spark, capture), n)
 
 
+def post_keyword_counts_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured deliveries and distinct messages per declared language and tracked term."""
+    capture = capture_posts(spark, post_table_stream(spark, tables_dir), "post_counts_by_lang")
+    return C.counts_by_language(C.read_captured(spark, capture), TRACKED_TERMS)
+
+
 def post_keyword_counts_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running deliveries and distinct messages per tracked term, kept as stream state."""
     capture = capture_posts(spark, post_table_stream(spark, tables_dir), "post_counts_by_term")
@@ -109,7 +115,8 @@ SELECT stream_offset, received_at, payload,
             THEN TRY_CAST(json_extract_string(payload, '$.created_at') AS TIMESTAMPTZ) END
          AS created_at,
        CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.user.screen_name') END
-         AS screen_name
+         AS screen_name,
+       CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.lang') END AS lang
 FROM post_stream
 """
 
@@ -169,3 +176,9 @@ GROUP BY screen_name
 ORDER BY n_messages DESC, screen_name ASC
 LIMIT 10
 """
+
+COUNTS_BY_LANGUAGE_SQL = f"""
+SELECT lang, term, count(DISTINCT id) AS n_messages, count(*) AS n_deliveries
+FROM (SELECT lang, id, unnest(terms) AS term FROM ({MATCHED_POSTS_SQL}))
+GROUP BY lang, term
+"""

@@ -39,6 +39,7 @@ CAPTURED_SCHEMA = StructType([
     StructField("created_at", TimestampType()),
     StructField("text", StringType()),
     StructField("screen_name", StringType()),
+    StructField("lang", StringType()),
     StructField("run_stamp", StringType()),
 ])
 
@@ -87,7 +88,7 @@ def start_capture(
     trigger = trigger or {"availableNow": True}
     decoded = decode_messages(stream, payload)
     matches = track(decoded, terms).select(
-        "stream_offset", "received_at", "id", "created_at", "text", "screen_name",
+        "stream_offset", "received_at", "id", "created_at", "text", "screen_name", "lang",
         F.lit(stamp).alias("run_stamp"),
     )
     rejected = quarantine(decoded).select(
@@ -268,6 +269,15 @@ def counts_by_term(captured: DataFrame, terms: Sequence[str]) -> DataFrame:
     )
 
 
+def counts_by_language(captured: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Deliveries and distinct message ids per declared language and term (NULL language is
+    a group); only pairs that occur are listed. Counts combine map-side before the shuffle."""
+    hits = captured.select("lang", "id", F.explode(matched_terms(F.col("text"), terms)).alias("term"))
+    return hits.groupBy("lang", "term").agg(
+        F.count_distinct("id").alias("n_messages"), F.count(F.lit(1)).alias("n_deliveries")
+    )
+
+
 def top_accounts(captured: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` accounts with the most distinct captured messages, with their deliveries.
 

@@ -28,8 +28,8 @@ def _single_object(payload):
 
 def decode_messages(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``parsed`` (true when the payload is one JSON object), ``id`` (bigint), ``text``
-    (unescaped), ``created_at`` (UTC timestamp) and the author's ``screen_name``, each NULL
-    when absent or unreadable.
+    (unescaped), ``created_at`` (UTC timestamp), the author's ``screen_name`` and the declared
+    ``lang``, each NULL when absent or unreadable.
 
     Parsing is Spark's own JSON-to-variant parser, done once per message; fields are then
     read from the variant without parsing again. Text after the first object (trailing
@@ -50,6 +50,7 @@ def decode_messages(df: DataFrame, payload: str = "payload") -> DataFrame:
             "created_at", F.try_variant_get("__v", "$.created_at", "string").try_cast("timestamp")
         )
         .withColumn("screen_name", F.try_variant_get("__v", "$.user.screen_name", "string"))
+        .withColumn("lang", F.try_variant_get("__v", "$.lang", "string"))
         .drop("__v")
     )
 

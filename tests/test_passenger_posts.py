@@ -17,6 +17,7 @@ CASES = [
     (PO.post_keyword_counts_by_term, PO.COUNTS_BY_TERM_SQL),
     (PO.post_keyword_counts_by_hour, PO.COUNTS_BY_HOUR_SQL),
     (PO.post_top_accounts, PO.TOP_ACCOUNTS_SQL),
+    (PO.post_keyword_counts_by_language, PO.COUNTS_BY_LANGUAGE_SQL),
 ]
 
 
