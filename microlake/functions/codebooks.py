@@ -63,7 +63,9 @@ EXAM_DROP_LIST = [
 ]
 
 # Student questionnaire item QE_I01 (marital status) letters and their labels.
-MARITAL_STATUS_RECODE = {"A": "Solteiro", "B": "Casado", "C": "Separado", "D": "Viuvo", "E": "Outro"}
+MARITAL_STATUS_RECODE = {
+    "A": "Solteiro", "B": "Casado", "C": "Separado", "D": "Viuvo", "E": "Outro",
+}
 
 # Student questionnaire item QE_I02 (colour) letters and their labels; F ("prefer not to say")
 # and a lone space both become the empty string.

@@ -272,7 +272,8 @@ def counts_by_term(captured: DataFrame, terms: Sequence[str]) -> DataFrame:
 def counts_by_language(captured: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Deliveries and distinct message ids per declared language and term (NULL language is
     a group); only pairs that occur are listed. Counts combine map-side before the shuffle."""
-    hits = captured.select("lang", "id", F.explode(matched_terms(F.col("text"), terms)).alias("term"))
+    terms_found = F.explode(matched_terms(F.col("text"), terms)).alias("term")
+    hits = captured.select("lang", "id", terms_found)
     return hits.groupBy("lang", "term").agg(
         F.count_distinct("id").alias("n_messages"), F.count(F.lit(1)).alias("n_deliveries")
     )
