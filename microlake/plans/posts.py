@@ -7,6 +7,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from microlake.functions.codebooks import TRACKED_TERMS
 from microlake.sources.tables import read_table, table_path
@@ -18,11 +19,19 @@ POSTS = "post_stream"
 CAPTURE_COLUMNS = ["stream_offset", "received_at", "id", "text"]
 
 
-def post_stream_source(spark: SparkSession, path: str,
-                       files_per_batch: int | None = None) -> DataFrame:
+POST_SCHEMA = StructType([
+    StructField("stream_offset", LongType()),
+    StructField("received_at", TimestampType()),
+    StructField("payload", StringType()),
+])
+
+
+def post_stream_source(spark: SparkSession, path: str, files_per_batch: int | None = None,
+                       schema: StructType | None = None) -> DataFrame:
     """The Parquet files at ``path`` (a folder, a file or a glob) as a streaming source; new
-    files are picked up as they land, oldest first."""
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    files are picked up as they land, oldest first. Without ``schema`` it is read from the
+    files already there; pass ``POST_SCHEMA`` to start before the first file lands."""
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

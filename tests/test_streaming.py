@@ -204,3 +204,23 @@ def test_table_stream_reads_a_table_written_as_a_folder(spark, messages, scratch
     capture = C.Capture(os.path.join(scratch, "capture"))
     C.run_capture(PO.post_table_stream(spark, tables_dir), capture, TRACKED_TERMS)
     assert sorted(r["stream_offset"] for r in C.read_captured(spark, capture).collect()) == [0, 4, 6, 7]
+
+
+def test_capture_can_start_before_the_first_file(spark, messages, scratch):
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    capture = C.Capture(os.path.join(scratch, "capture"))
+    stream = PO.post_stream_source(spark, source, schema=PO.POST_SCHEMA)
+    queries = C.start_capture(stream, capture, TRACKED_TERMS, stamp="early",
+                              trigger={"processingTime": "500 milliseconds"})
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        _land(spark, messages.select("stream_offset", "received_at", "payload"), source,
+              [0, 1, 2, 3, 4])
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    assert sorted(r["stream_offset"] for r in C.read_captured(spark, capture).collect()) == [0, 4]
