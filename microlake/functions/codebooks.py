@@ -29,11 +29,11 @@ SCHOOL_STATUS_LABELS = {
     4: "NÃO CONCLUI E NÃO ESTOU CURSANDO ENS. MEDIO",
 }
 
-# Exam completion-year codes (tp_ano_concluiu): 0 and 13 are words; codes 1 to 12 count years
-# back from 2019, so code 1 is '2018' and code 12 is '2007'.
+# Exam completion-year codes (tp_ano_concluiu): codes 1 to 12 count years back from 2019.
 COMPLETION_YEAR_LABELS = {
     0: "NÃO INFORMADO",
-    **{code: str(2019 - code) for code in range(1, 13)},
+    1: "2018", 2: "2017", 3: "2016", 4: "2015", 5: "2014", 6: "2013",
+    7: "2012", 8: "2011", 9: "2010", 10: "2009", 11: "2008", 12: "2007",
     13: "Antes de 2006",
 }
 
