@@ -60,3 +60,11 @@ def test_reports_read_an_existing_curated_zone(spark, scratch):
     assert_same(from_zone, tables("sf0.01"), E.MEAN_SCORES_BY_STATE_SQL)
     counts = E.exam_label_counts(spark, tables("sf0.01"), curated_zone=zone)
     assert_same(counts, tables("sf0.01"), E.LABEL_COUNTS_SQL)
+
+
+def test_sql_view_name_stays_queryable(spark):
+    result = E.exam_sql_view(spark, tables("sf0.01"), name="exam_raw_check")
+    assert spark.table("exam_raw_check").count() == spark.read.parquet(
+        f"{tables('sf0.01')}/exam_candidates.parquet").count()
+    assert result.count() == spark.sql(
+        "SELECT * FROM exam_raw_check WHERE nu_ano IS NOT NULL AND nu_ano <> -3").count()
