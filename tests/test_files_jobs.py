@@ -74,3 +74,24 @@ def test_manifest_reading_and_means(spark, scratch):
     assert len(exported) == 5 and all(len(o) == 12 for o in exported)
     by_sex = {r["sex"]: (r["n"], r["mean_age"]) for r in PA.sex_mean_age(manifest).collect()}
     assert by_sex == {"male": (2, pytest.approx(23.5)), "female": (1, pytest.approx(53.0))}
+
+
+def test_feature_publish_writes_preview_text_and_appends(spark, scratch):
+    rows = spark.createDataFrame(
+        [("f/b.txt", 2, 1, "F", 25, "50,0", "A", None), ("f/a.txt", 3, 2, "M", 30, "60,0", "B", "A"),
+         ("f/a.txt", 2, 3, None, 35, "70,0", None, "F"), ("f/c.txt", 9, 4, "F", 22, "40,0", "C", "B"),
+         ("f/a.txt", 4, 5, "M", 45, "80,0", "D", "C"), ("f/b.txt", 1, 6, "F", 28, "55,5", "E", "D"),
+         ("f/a.txt", 5, 7, "M", 33, "NA", "A", "E")],
+        "arquivo string, nu_linha bigint, co_grupo int, tp_sexo string, nu_idade int, "
+        "nt_ger string, qe_i01 string, qe_i02 string")
+    features = S.narrow_features(rows, keep=S.KEY)
+    connection = warehouse_connection(spark)
+    run = S.publish_features(spark, features, os.path.join(scratch, "out"), connection,
+                             "publish_test", S.NARROW_COLUMNS, S.KEY)
+    preview = [(r["arquivo"], r["nu_linha"], json.loads(r["json"])) for r in run.preview.collect()]
+    assert [(a, n) for a, n, _ in preview] == [
+        ("f/a.txt", 2), ("f/a.txt", 3), ("f/b.txt", 1), ("f/b.txt", 2), ("f/c.txt", 9)]
+    assert all(set(o) == set(S.KEY + S.NARROW_COLUMNS) for _, _, o in preview)
+    assert preview[0][2]["tp_sexo"] is None and preview[0][2]["cor"] == ""
+    assert read_warehouse(spark, connection, "publish_test").count() == 5
+    assert run.features.count() == 5
