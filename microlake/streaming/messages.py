@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from microlake.functions.keywords import matched_terms, mentions_any
 
 # A JSON object starts with '{' after optional JSON white space.
 _OBJECT_START = r"^[ \t\r\n]*\{"
-def _single_object(payload):
+def _single_object(payload: Column) -> Column:
     """True when nothing but white space follows the first JSON value of ``payload``.
 
     Spark's JSON parsers read the first value and ignore the rest, so '{"a":1} x' or two
