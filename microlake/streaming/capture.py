@@ -1,10 +1,11 @@
 """Continuous keyword capture into JSON-lines files, and reports over the captured messages.
 
-The capture is two Structured Streaming queries over the same source: matching messages, and
-undecodable payloads kept apart in a quarantine. Both use the file sink, whose commit log
-makes each micro-batch land exactly once: a query restarted on its checkpoint resumes at the
-stored offsets, and a batch that had already been written before a stop is skipped instead
-of written again. Output folders are partitioned by the run's start time.
+The capture is one Structured Streaming query that decodes each payload once and writes the
+matching messages, and the undecodable payloads kept apart in a quarantine, through one file
+sink. Its commit log makes each micro-batch land exactly once: a query restarted on its
+checkpoint resumes at the stored offsets, and a batch that had already been written before a
+stop is skipped instead of written again. Output folders are partitioned by kind (match or
+quarantine) and by the run's start time.
 
 Running counts per term and per creation hour are stateful streaming aggregations over the
 capture's committed matches, read as a stream, with their current totals rewritten after
@@ -25,14 +26,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from microlake.functions.keywords import matched_terms
-from microlake.streaming.messages import decode_messages, quarantine, track
+from microlake.functions.keywords import matched_terms, mentions_any
+from microlake.streaming.messages import decode_messages
 from microlake.workspace import join
 
 # Timestamps keep microseconds in the JSON files (the JSON default stops at milliseconds).
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-CAPTURED_SCHEMA = StructType([
+MATCH, QUARANTINE = "match", "quarantine"
+
+# Everything one capture writes: matched messages carry the decoded fields, quarantined ones
+# the raw payload; ``kind`` and ``run_stamp`` are the partition folders.
+MESSAGE_SCHEMA = StructType([
     StructField("stream_offset", LongType()),
     StructField("received_at", TimestampType()),
     StructField("id", LongType()),
@@ -40,34 +45,30 @@ CAPTURED_SCHEMA = StructType([
     StructField("text", StringType()),
     StructField("screen_name", StringType()),
     StructField("lang", StringType()),
-    StructField("run_stamp", StringType()),
-])
-
-QUARANTINE_SCHEMA = StructType([
-    StructField("stream_offset", LongType()),
-    StructField("received_at", TimestampType()),
     StructField("payload", StringType()),
+    StructField("kind", StringType()),
     StructField("run_stamp", StringType()),
 ])
 
+CAPTURED_COLUMNS = ["stream_offset", "received_at", "id", "created_at", "text", "screen_name",
+                    "lang", "run_stamp"]
+QUARANTINE_COLUMNS = ["stream_offset", "received_at", "payload", "run_stamp"]
+
 
 @dataclass
 class Capture:
-    """Where a capture writes: matches, quarantine and the two checkpoints."""
+    """Where a capture writes: one message folder (``kind=match`` and ``kind=quarantine``,
+    each by run) and the query's checkpoint."""
 
     root: str
 
     @property
-    def matches(self) -> str:
-        return join(self.root, "matches")
-
-    @property
-    def rejected(self) -> str:
-        return join(self.root, "quarantine")
+    def messages(self) -> str:
+        return join(self.root, "messages")
 
     @property
-    def checkpoints(self) -> str:
-        return join(self.root, "_checkpoints")
+    def checkpoint(self) -> str:
+        return join(self.root, "_checkpoints", "capture")
 
 
 def run_stamp() -> str:
@@ -82,52 +83,58 @@ def start_capture(
     stamp: str | None = None,
     trigger: dict | None = None,
     payload: str = "payload",
-) -> list[StreamingQuery]:
-    """Start the two capture queries on ``stream`` (stream_offset, received_at, payload)."""
+) -> StreamingQuery:
+    """Start the capture on ``stream`` (stream_offset, received_at, payload).
+
+    One query decodes each payload once and writes matches and undecodable payloads through
+    the same file sink, apart in ``kind=match`` and ``kind=quarantine`` folders, each under
+    a folder named by the run's start time. Messages that decode but do not match are
+    dropped.
+    """
     stamp = stamp or run_stamp()
     trigger = trigger or {"availableNow": True}
     decoded = decode_messages(stream, payload)
-    matches = track(decoded, terms).select(
+    kept = decoded.where(~F.col("parsed") | mentions_any(F.col("text"), terms))
+    out = kept.select(
         "stream_offset", "received_at", "id", "created_at", "text", "screen_name", "lang",
+        F.when(~F.col("parsed"), F.col(payload)).alias("payload"),
+        F.when(F.col("parsed"), F.lit(MATCH)).otherwise(F.lit(QUARANTINE)).alias("kind"),
         F.lit(stamp).alias("run_stamp"),
     )
-    rejected = quarantine(decoded).select(
-        "stream_offset", "received_at", F.col(payload).alias("payload"),
-        F.lit(stamp).alias("run_stamp"),
+    return (
+        out.writeStream.format("json")
+        .option("checkpointLocation", capture.checkpoint)
+        .option("path", capture.messages)
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .partitionBy("kind", "run_stamp")
+        .outputMode("append")
+        .trigger(**trigger)
+        .start()
     )
-    started = []
-    for name, frame, path in (("matches", matches, capture.matches),
-                              ("quarantine", rejected, capture.rejected)):
-        started.append(
-            frame.writeStream.format("json")
-            .option("checkpointLocation", join(capture.checkpoints, name))
-            .option("path", path)
-            .option("timestampFormat", TIMESTAMP_FORMAT)
-            .partitionBy("run_stamp")
-            .outputMode("append")
-            .trigger(**trigger)
-            .start()
-        )
-    return started
 
 
 def run_capture(stream: DataFrame, capture: Capture, terms: Sequence[str],
                 stamp: str | None = None, **kwargs) -> None:
-    """Capture everything available now and wait until both queries finish."""
-    for query in start_capture(stream, capture, terms, stamp, {"availableNow": True}, **kwargs):
-        query.awaitTermination()
+    """Capture everything available now and wait until the query finishes."""
+    start_capture(stream, capture, terms, stamp, {"availableNow": True}, **kwargs).awaitTermination()
+
+
+def _read_messages(spark: SparkSession, capture: Capture) -> DataFrame:
+    return (spark.read.schema(MESSAGE_SCHEMA).option("timestampFormat", TIMESTAMP_FORMAT)
+            .json(capture.messages))
 
 
 def read_captured(spark: SparkSession, capture: Capture) -> DataFrame:
-    """Committed matches of every run, read through the sink's commit log."""
-    return (spark.read.schema(CAPTURED_SCHEMA).option("timestampFormat", TIMESTAMP_FORMAT)
-            .json(capture.matches))
+    """Committed matches of every run, read through the sink's commit log; the ``kind``
+    filter prunes the quarantine folders."""
+    messages = _read_messages(spark, capture)
+    return messages.where(F.col("kind") == MATCH).select(*CAPTURED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, capture: Capture) -> DataFrame:
     """Committed undecodable payloads of every run."""
-    return (spark.read.schema(QUARANTINE_SCHEMA).option("timestampFormat", TIMESTAMP_FORMAT)
-            .json(capture.rejected))
+    messages = _read_messages(spark, capture)
+    return messages.where(F.col("kind") == QUARANTINE).select(*QUARANTINE_COLUMNS)
 
 
 def _overwrite_batch(path: str):
@@ -144,11 +151,12 @@ def captured_stream(spark: SparkSession, capture: Capture,
                     files_per_batch: int | None = None) -> DataFrame:
     """The committed matches of a capture as a stream. The file sink's commit log is the
     source's file list, so only whole committed batches are read, each once."""
-    reader = (spark.readStream.schema(CAPTURED_SCHEMA)
+    reader = (spark.readStream.schema(MESSAGE_SCHEMA)
               .option("timestampFormat", TIMESTAMP_FORMAT))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.json(capture.matches)
+    messages = reader.json(capture.messages)
+    return messages.where(F.col("kind") == MATCH).select(*CAPTURED_COLUMNS)
 
 
 def start_running_counts(

@@ -108,12 +108,11 @@ def test_batch_written_before_a_stop_is_not_written_again(spark, messages, scrat
     C.run_capture(PO.post_stream_source(spark, source), capture, TRACKED_TERMS,
                   stamp="run-1")
     # Forget that the last batch finished, as if the process had stopped right after writing.
-    for name in ("matches", "quarantine"):
-        commits = os.path.join(capture.checkpoints, name, "commits")
-        last = max(int(f) for f in os.listdir(commits) if f.isdigit())
-        os.remove(os.path.join(commits, str(last)))
-        if os.path.exists(os.path.join(commits, f".{last}.crc")):
-            os.remove(os.path.join(commits, f".{last}.crc"))
+    commits = os.path.join(capture.checkpoint, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    if os.path.exists(os.path.join(commits, f".{last}.crc")):
+        os.remove(os.path.join(commits, f".{last}.crc"))
     C.run_capture(PO.post_stream_source(spark, source), capture, TRACKED_TERMS,
                   stamp="run-2")
     got = sorted(r["stream_offset"] for r in C.read_captured(spark, capture).collect())
@@ -156,18 +155,15 @@ def test_continuous_capture_picks_up_new_files(spark, messages, scratch):
     capture = C.Capture(os.path.join(scratch, "capture"))
     _land(spark, messages, source, [0, 1, 2])
     stream = PO.post_stream_source(spark, source, files_per_batch=1)
-    queries = C.start_capture(stream, capture, TRACKED_TERMS, stamp="live",
-                              trigger={"processingTime": "500 milliseconds"})
+    query = C.start_capture(stream, capture, TRACKED_TERMS, stamp="live",
+                            trigger={"processingTime": "500 milliseconds"})
     try:
-        for q in queries:
-            q.processAllAvailable()
+        query.processAllAvailable()
         assert sorted(r["stream_offset"] for r in C.read_captured(spark, capture).collect()) == [0]
         _land(spark, messages, source, [3, 4, 5, 6, 7, 8])
-        for q in queries:
-            q.processAllAvailable()
+        query.processAllAvailable()
     finally:
-        for q in queries:
-            q.stop()
+        query.stop()
     assert sorted(r["stream_offset"] for r in C.read_captured(spark, capture).collect()) == [0, 4, 6, 7]
     assert sorted(r["stream_offset"] for r in C.read_quarantine(spark, capture).collect()) == [2, 5, 8]
 
@@ -211,16 +207,13 @@ def test_capture_can_start_before_the_first_file(spark, messages, scratch):
     os.makedirs(source)
     capture = C.Capture(os.path.join(scratch, "capture"))
     stream = PO.post_stream_source(spark, source, schema=PO.POST_SCHEMA)
-    queries = C.start_capture(stream, capture, TRACKED_TERMS, stamp="early",
-                              trigger={"processingTime": "500 milliseconds"})
+    query = C.start_capture(stream, capture, TRACKED_TERMS, stamp="early",
+                            trigger={"processingTime": "500 milliseconds"})
     try:
-        for q in queries:
-            q.processAllAvailable()
+        query.processAllAvailable()
         _land(spark, messages.select("stream_offset", "received_at", "payload"), source,
               [0, 1, 2, 3, 4])
-        for q in queries:
-            q.processAllAvailable()
+        query.processAllAvailable()
     finally:
-        for q in queries:
-            q.stop()
+        query.stop()
     assert sorted(r["stream_offset"] for r in C.read_captured(spark, capture).collect()) == [0, 4]
