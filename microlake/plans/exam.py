@@ -85,7 +85,7 @@ class ExamLakeRun:
     raw rows of the reported state, and where the zones are."""
 
     curated: DataFrame
-    state_rows: int
+    state_rows: int | None
     staged_path: str
     curated_path: str
 
@@ -113,7 +113,8 @@ def exam_lake(
     files per year follow the input splits, so raise ``spark.sql.files.maxPartitionBytes``
     (for example to 1g) for fewer, larger files on very large inputs. Rerunning on the same
     input leaves the same zones and table. With ``connection`` None the warehouse step is left
-    out, for warehouses that bulk-load the curated zone themselves.
+    out, for warehouses that bulk-load the curated zone themselves; with ``report_state`` None
+    no state is counted.
     """
     raw = read_raw_exam_files(spark, raw_files, schema)
     if catalog_file:
@@ -127,17 +128,19 @@ def exam_lake(
         # the write, where Spark applies each task's metrics once, so retried tasks do not
         # count twice.
         observation = Observation("raw_exam_rows")
-        observed = raw.observe(
+        observed = raw if report_state is None else raw.observe(
             observation, F.count_if(F.col(STATE) == F.lit(report_state)).alias("state_rows")
         )
         known = staged(observed)
         write_zone(known, staged_path, partition_by=[YEAR])
-        state_rows = observation.get["state_rows"]
+        state_rows = None if report_state is None else observation.get["state_rows"]
     else:
-        state_rows = R.count_rows(R.where_equals(raw, STATE, report_state)).first()["n"]
+        state_rows = None if report_state is None else R.count_rows(
+            R.where_equals(raw, STATE, report_state)).first()["n"]
         known = staged(raw)
         write_zone(R.rebalance(known, n=partitions), staged_path, partition_by=[YEAR])
-    log.info("raw exam rows of state %s: %d", report_state, state_rows)
+    if state_rows is not None:
+        log.info("raw exam rows of state %s: %d", report_state, state_rows)
 
     curated_path = join(root, "curated")
     rows = R.drop(read_zone(spark, staged_path, schema=known.schema), drop_columns)

@@ -112,3 +112,11 @@ def test_lake_without_warehouse(spark, scratch):
     run = E.exam_lake(spark, os.path.join(raw, "*.csv"), os.path.join(scratch, "lake"), None,
                       schema=SCHEMA)
     assert run.state_rows == 2 and run.curated.count() == 2
+
+
+def test_lake_without_state_report(spark, scratch):
+    raw = os.path.join(scratch, "landing")
+    _write(raw, "MICRODADOS_A.csv", [HEADER] + LINES_A)
+    run = E.exam_lake(spark, os.path.join(raw, "*.csv"), os.path.join(scratch, "lake"), None,
+                      schema=SCHEMA, report_state=None)
+    assert run.state_rows is None and run.curated.count() == 2
