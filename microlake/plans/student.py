@@ -313,6 +313,25 @@ def student_filter_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def student_score_quartiles_by_group(spark: SparkSession, tables_dir: str,
+                                     accuracy: int = 10000) -> DataFrame:
+    """Approximate quartiles of the readable general score per subject-area group, with the
+    exact count and mean. A few groups hold most rows, so the quartiles come from mergeable
+    quantile sketches rather than from gathering each group's scores into one task."""
+    score = parse_decimal("nt_ger")
+    quartiles = F.percentile_approx(score, [0.25, 0.5, 0.75], accuracy)
+    return (
+        read_table(spark, tables_dir, SURVEY)
+        .where(score.isNotNull())
+        .groupBy("co_grupo")
+        .agg(F.count(F.lit(1)).alias("n"), F.avg(score).alias("mean_nt_ger"),
+             quartiles.alias("__q"))
+        .select("co_grupo", "n", "mean_nt_ger",
+                F.col("__q")[0].alias("q1_nt_ger"), F.col("__q")[1].alias("median_nt_ger"),
+                F.col("__q")[2].alias("q3_nt_ger"))
+    )
+
+
 def student_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL, blank and unreadable values per column."""
     rows = read_table(spark, tables_dir, SURVEY)
@@ -445,3 +464,11 @@ SELECT kept.nu_ano, co_grupo, tp_sexo,
        nu_idade - m AS idadecent, (nu_idade - m) * (nu_idade - m) AS idade2
 FROM kept JOIN m ON kept.nu_ano IS NOT DISTINCT FROM m.nu_ano
 """
+
+SCORE_QUARTILES_BY_GROUP_SQL = f"""
+SELECT co_grupo, count(*) AS n, avg(s) AS mean_nt_ger, quantile_disc(s, 0.25) AS q1_nt_ger,
+       quantile_disc(s, 0.5) AS median_nt_ger, quantile_disc(s, 0.75) AS q3_nt_ger
+FROM (SELECT co_grupo, {SCORE_SQL.format(c='nt_ger')} AS s FROM student_survey)
+WHERE s IS NOT NULL
+GROUP BY co_grupo
+"""

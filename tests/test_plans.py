@@ -18,6 +18,7 @@ def plan(df) -> str:
     E.exam_state_year_counts, E.exam_distinct_registrations_by_state_approx,
     E.exam_median_math_by_state_approx, E.exam_conflicting_registrations,
     E.exam_code_quality_report, S.student_mean_score_by_group, S.student_missing_profile,
+    S.student_score_quartiles_by_group,
     PA.passenger_mean_age_by_class,
 ], ids=lambda f: f.__name__)
 def test_grouped_reports_aggregate_map_side(spark, job):

@@ -71,3 +71,18 @@ def test_centring_by_year_sums_to_zero_in_each_year(spark):
     sums = S.student_features_by_year(spark, tables("odd")).groupBy("nu_ano").agg(
         F.sum("idadecent").alias("s")).collect()
     assert sums and all(abs(r["s"]) < 1e-6 for r in sums)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_score_quartiles_within_one_percent(spark, scale):
+    from tests.oracle import duck, spark_rows
+
+    got = spark_rows(S.student_score_quartiles_by_group(spark, tables(scale)))
+    want = duck(tables(scale), S.SCORE_QUARTILES_BY_GROUP_SQL)
+    merged = got.merge(want, on="co_grupo", how="outer", suffixes=("", "_exact"), indicator=True)
+    assert (merged["_merge"] == "both").all()
+    assert (merged["n"] == merged["n_exact"]).all()
+    assert ((merged["mean_nt_ger"] - merged["mean_nt_ger_exact"]).abs() < 1e-9).all()
+    for q in ("q1_nt_ger", "median_nt_ger", "q3_nt_ger"):
+        rel = (merged[q] - merged[f"{q}_exact"]).abs() / merged[f"{q}_exact"].abs().clip(lower=1e-9)
+        assert (rel <= 0.01).all(), merged[[q, f"{q}_exact"]][rel > 0.01]
