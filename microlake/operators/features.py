@@ -97,7 +97,7 @@ def conform(
     """Project ``df`` onto a type catalog of ``(column, type)`` pairs.
 
     ``Long`` columns: NULL becomes ``long_sentinel`` and other values the same whole number
-    as bigint (text that is not a whole number also becomes the sentinel). Any other type:
+    as bigint (what is not a whole number also becomes the sentinel). Any other type:
     NULL becomes ``text_sentinel`` and other values their upper-cased text. Catalog names the
     table lacks, excluded names and table columns the catalog does not list are left out.
     """
@@ -109,8 +109,12 @@ def conform(
             continue
         source = F.col(name)
         if kind == "Long":
-            whole = source if types[name] in ("bigint", "int", "smallint", "tinyint") \
-                else source.cast("string").try_cast("bigint")
+            if types[name] in ("double", "float") or types[name].startswith("decimal"):
+                whole = F.when(source % 1 == 0, source).try_cast("bigint")
+            elif types[name] in ("bigint", "int", "smallint", "tinyint"):
+                whole = source
+            else:
+                whole = source.cast("string").try_cast("bigint")
             sentinel = F.lit(long_sentinel).cast("bigint")
             projection.append(F.coalesce(whole.cast("bigint"), sentinel).alias(name))
         else:

@@ -12,11 +12,12 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from microlake.functions.codebooks import EXAM_DROP_LIST, EXAM_LABELS
+from microlake.functions.expressions import nan_to_null
 from microlake.operators import aggregates as A
 from microlake.operators import profiles as P
 from microlake.operators import relational as R
@@ -117,27 +118,28 @@ def exam_lake(
     no state is counted.
     """
     raw = read_raw_exam_files(spark, raw_files, schema)
-    if catalog_file:
-        entries = catalog_entries(read_type_catalog(spark, catalog_file))
-        raw = conform(raw, entries, exclude)
+    entries = catalog_entries(read_type_catalog(spark, catalog_file)) if catalog_file else None
+
+    def conformed(rows: DataFrame) -> DataFrame:
+        return rows if entries is None else conform(rows, entries, exclude)
 
     staged_path = join(root, "staged")
     if partitions is None:
         # One pass over the raw files: each input split writes its own file per year, and the
-        # state count is observed while writing. The observation sits in the final stage of
-        # the write, where Spark applies each task's metrics once, so retried tasks do not
-        # count twice.
+        # state count is observed while writing, on the rows as delivered. The observation sits
+        # in the final stage of the write, where Spark applies each task's metrics once, so
+        # retried tasks do not count twice.
         observation = Observation("raw_exam_rows")
         observed = raw if report_state is None else raw.observe(
             observation, F.count_if(F.col(STATE) == F.lit(report_state)).alias("state_rows")
         )
-        known = staged(observed)
+        known = staged(conformed(observed))
         write_zone(known, staged_path, partition_by=[YEAR])
         state_rows = None if report_state is None else observation.get["state_rows"]
     else:
         state_rows = None if report_state is None else R.count_rows(
             R.where_equals(raw, STATE, report_state)).first()["n"]
-        known = staged(raw)
+        known = staged(conformed(raw))
         write_zone(R.rebalance(known, n=partitions), staged_path, partition_by=[YEAR])
     if state_rows is not None:
         log.info("raw exam rows of state %s: %d", report_state, state_rows)
@@ -224,6 +226,23 @@ def exam_mean_score_by_state(spark: SparkSession, tables_dir: str,
     return A.grouped_means(curated, [STATE], SCORE_MEANS)
 
 
+def exam_score_change_by_state(spark: SparkSession, tables_dir: str,
+                               curated_zone: str | None = None) -> DataFrame:
+    """Change in mean scores from 2018 to 2019 per state of residence, with both years' counts.
+
+    One grouped pass; a change is NULL where either year has no score.
+    """
+    curated = curated_from_table(spark, tables_dir, curated_zone).filter(F.col(YEAR).isin(2018, 2019))
+
+    def mean(score: str, year: int) -> Column:
+        return F.avg(F.when(F.col(YEAR) == year, nan_to_null(score)))
+
+    return curated.groupBy(STATE).agg(
+        *[F.count_if(F.col(YEAR) == year).alias(f"n_{year}") for year in (2018, 2019)],
+        *[(mean(score, 2019) - mean(score, 2018)).alias(f"change_{score.removeprefix('nu_nota_')}")
+          for score in ("nu_nota_cn", "nu_nota_ch", "nu_nota_lc", "nu_nota_mt", "nu_nota_redacao")])
+
+
 def exam_distinct_registrations_by_state_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct registration numbers per state of residence, in one pass."""
     return A.approx_distinct_by(read_table(spark, tables_dir, EXAM), [STATE], "nu_inscricao",
@@ -404,6 +423,20 @@ FROM ({CURATED_EXAM_SQL})
 GROUP BY sg_uf_residencia
 """
 
+SCORE_CHANGE_BY_STATE_SQL = f"""
+SELECT sg_uf_residencia, count(*) FILTER (nu_ano = 2018) AS n_2018,
+       count(*) FILTER (nu_ano = 2019) AS n_2019,
+       avg(nu_nota_cn) FILTER (nu_ano = 2019) - avg(nu_nota_cn) FILTER (nu_ano = 2018) AS change_cn,
+       avg(nu_nota_ch) FILTER (nu_ano = 2019) - avg(nu_nota_ch) FILTER (nu_ano = 2018) AS change_ch,
+       avg(nu_nota_lc) FILTER (nu_ano = 2019) - avg(nu_nota_lc) FILTER (nu_ano = 2018) AS change_lc,
+       avg(nu_nota_mt) FILTER (nu_ano = 2019) - avg(nu_nota_mt) FILTER (nu_ano = 2018) AS change_mt,
+       avg(nu_nota_redacao) FILTER (nu_ano = 2019)
+         - avg(nu_nota_redacao) FILTER (nu_ano = 2018) AS change_redacao
+FROM ({CURATED_EXAM_SQL})
+WHERE nu_ano IN (2018, 2019)
+GROUP BY sg_uf_residencia
+"""
+
 DISTINCT_REGISTRATIONS_BY_STATE_SQL = """
 SELECT sg_uf_residencia, CAST(count(DISTINCT nu_inscricao) AS DOUBLE) AS n_registrations
 FROM exam_candidates

@@ -136,8 +136,8 @@ def publish_features(
     staged = read_zone(spark, staged_path)
     preview = None
     if preview_order:
-        preview = preview_json(staged.select(*preview_order, *columns), preview_order, 5,
-                               keep=preview_order)
+        first = [F.col(c).asc_nulls_first() for c in preview_order]
+        preview = staged.orderBy(*first).limit(5).select(*columns)
         write_json(preview, join(root, "preview"))
     result = staged.select(*columns)
     text_path = join(root, "text")
@@ -253,12 +253,14 @@ def student_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def student_warehouse_append(spark: SparkSession, tables_dir: str,
-                             table: str = "student_features_appended") -> DataFrame:
-    """Append the six-column feature table twice to a warehouse table and read it back."""
+                             table: str | None = None) -> DataFrame:
+    """Append the six-column feature table twice to a warehouse table and read it back.
+
+    Rows go to exactly the ``table`` named, on top of what it holds; without a name, to a new one.
+    """
     connection = warehouse_connection(spark)
     root = run_dir(spark, "student_warehouse_append")
-    # A table of this run's own, so the read-back shows exactly this run's two appends.
-    target = f"{table}_{root.rsplit('-', 1)[-1]}"
+    target = table or f"student_features_appended_{root.rsplit('-', 1)[-1]}"
     staged_path = join(root, "features")
     write_zone(narrow_features(read_table(spark, tables_dir, SURVEY)), staged_path)
     features = read_zone(spark, staged_path)

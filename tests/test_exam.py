@@ -21,6 +21,7 @@ CASES = [
     (E.exam_state_year_counts, E.STATE_YEAR_COUNTS_SQL),
     (E.exam_year_partitioned_write, E.KNOWN_YEAR_ROWS_SQL),
     (E.exam_score_bands_by_state, E.SCORE_BANDS_BY_STATE_SQL),
+    (E.exam_score_change_by_state, E.SCORE_CHANGE_BY_STATE_SQL),
 ]
 
 

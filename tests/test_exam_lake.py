@@ -86,6 +86,9 @@ def test_conformed_lake(spark, scratch):
     assert run.curated.columns == [
         "nu_inscricao", "nu_ano", "sg_uf_residencia", "no_municipio_residencia", "tp_cor_raca",
         "tp_localizacao_esc"] + E.LABEL_COLUMNS
+    as_delivered = sum(line.split(";")[HEADER.split(";").index("sg_uf_residencia")] == "MG"
+                       for line in LINES_A + LINES_B)
+    assert run.state_rows == as_delivered
     got = {(r["nu_inscricao"], r["tp_cor_raca"]): r for r in run.curated.collect()}
     assert len(got) == 4
     assert got[(190000000003, 9)]["sg_uf_residencia"] == "MG"

@@ -88,10 +88,10 @@ def test_feature_publish_writes_preview_text_and_appends(spark, scratch):
     connection = warehouse_connection(spark)
     run = S.publish_features(spark, features, os.path.join(scratch, "out"), connection,
                              "publish_test", S.NARROW_COLUMNS, S.KEY)
-    preview = [(r["arquivo"], r["nu_linha"], json.loads(r["json"])) for r in run.preview.collect()]
-    assert [(a, n) for a, n, _ in preview] == [
-        ("f/a.txt", 2), ("f/a.txt", 3), ("f/b.txt", 1), ("f/b.txt", 2), ("f/c.txt", 9)]
-    assert all(set(o) == set(S.KEY + S.NARROW_COLUMNS) for _, _, o in preview)
-    assert preview[0][2]["tp_sexo"] is None and preview[0][2]["cor"] == ""
+    lines = [line.value for line in spark.read.text(os.path.join(scratch, "out", "preview")).collect()]
+    preview = [json.loads(line) for line in lines]
+    assert [list(o) for o in preview] == [list(S.NARROW_COLUMNS)] * 5
+    assert [o["co_grupo"] for o in preview] == [3, 2, 6, 1, 4]
+    assert preview[0]["tp_sexo"] is None and preview[0]["cor"] == ""
     assert read_warehouse(spark, connection, "publish_test").count() == 5
     assert run.features.count() == 5
