@@ -25,6 +25,10 @@ PATTERN = re.compile("|".join([
     rf"(?P<title>\b(?:(?P<female>{_FEMALE})|{_MALE})\b\.?\s)(?P<name>{_NAME}(?:[ -]{_NAME}){{0,2}})",
 ]))
 
+# Every entity needs one of these. Looking for them is much faster than trying the pattern at each
+# place of a text that has none.
+_SIGNS = (*"0123456789@=:", "AKIA", "ASIA", *_FEMALE.split("|"), *_MALE.split("|"))
+
 _SYLLABLES = {
     "latin": ("bdfgklmnprstvz", "aeiou", "a", "o"),
     "cyrillic": ("бвгдзклмнпрст", "аеиоу", "а", "ин"),
@@ -44,7 +48,9 @@ class Entity(NamedTuple):
 def find_entities(text: str | None) -> Iterator[Entity]:
     """All entities of a text in order. Each word of a name is an entity, so that later mentions by
     surname alone refer to the same person."""
-    for found in PATTERN.finditer(text or ""):
+    if not text or not any(sign in text for sign in _SIGNS):
+        return
+    for found in PATTERN.finditer(text):
         kind = found.lastgroup
         if kind == "name":
             gender = "female" if found["female"] else "male"
