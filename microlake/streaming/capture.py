@@ -33,6 +33,7 @@ from microlake.workspace import join
 # Timestamps keep microseconds in the JSON files (the JSON default stops at milliseconds).
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+KEPT_VERSIONS = 8
 MATCH, QUARANTINE = "match", "quarantine"
 
 # Everything one capture writes: matched messages carry the decoded fields, quarantined ones
@@ -137,12 +138,17 @@ def read_quarantine(spark: SparkSession, capture: Capture) -> DataFrame:
     return messages.where(F.col("kind") == QUARANTINE).select(*QUARANTINE_COLUMNS)
 
 
-def _overwrite_batch(path: str):
-    """foreachBatch writer that replaces ``path`` with the batch: in complete mode each
-    batch is the whole current result, so a replayed batch writes the same content."""
+def _write_version(path: str):
+    """foreachBatch writer that keeps each batch as a version of its own below ``path``.
+
+    In complete mode a batch is the whole current result, so a replayed batch writes the same
+    content. The last KEPT_VERSIONS versions stay: the folder that a batch replaces is the oldest,
+    never one that readers take. A version is one file, which appears whole or not at all.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        version = batch.coalesce(1).withColumn("version", F.lit(batch_id).cast("bigint"))
+        version.write.mode("overwrite").parquet(join(path, f"slot={batch_id % KEPT_VERSIONS}"))
 
     return write
 
@@ -199,7 +205,7 @@ def start_running_counts(
         started.append(
             frame.writeStream.outputMode("complete")
             .option("checkpointLocation", join(root, "_checkpoints", name))
-            .foreachBatch(_overwrite_batch(join(root, name)))
+            .foreachBatch(_write_version(join(root, name)))
             .trigger(**trigger)
             .start()
         )
@@ -213,11 +219,17 @@ def run_running_counts(matches: DataFrame, root: str, terms: Sequence[str], **kw
 
 
 def _read_counts(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A running-count table, or an empty one when no micro-batch has run yet."""
+    """The last complete version of a running-count table, or an empty table when no micro-batch
+    has run yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+        versions = spark.read.schema(f"{schema}, version bigint").option(
+            "ignoreMissingFiles", "true").parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
+    last = versions.agg(F.max("version")).first()[0]
+    return versions.filter(F.col("version") == F.lit(last)).drop("version", "slot")
 
 
 def read_term_counts(spark: SparkSession, root: str, terms: Sequence[str]) -> DataFrame:
