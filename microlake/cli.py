@@ -3,7 +3,16 @@
     spark-submit --py-files microlake.zip microlake/cli.py JOB TABLES_DIR OUTPUT_DIR
 
 The job reads the tables in TABLES_DIR (``<name>.parquet``) and its result is written as
-Parquet to OUTPUT_DIR, replacing it. ``--list`` prints the job names.
+Parquet to OUTPUT_DIR, replacing it. Pipelines take their raw input in place of the tables and keep
+their zones in OUTPUT_DIR:
+
+    load-exam-files        raw yearly exam files (a glob) into the exam lake
+    load-student-archives  a folder of ZIP archives into the student feature table
+    capture-posts          a folder of post files into the keyword capture; a further run in the
+                           same OUTPUT_DIR goes on where the last one ended
+
+The first two publish to the warehouse if ``spark.microlake.warehouse.url`` is set. ``--list``
+prints all names.
 """
 
 from __future__ import annotations
@@ -15,7 +24,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from microlake.plans import exam, passenger, posts, student
+from microlake.functions.codebooks import TRACKED_TERMS
+from microlake.plans import courses, exam, exam_reports, passenger, posts, student
+from microlake.plans.common import WAREHOUSE_URL_KEY, warehouse_connection
+from microlake.streaming.capture import Capture, run_capture
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -23,7 +35,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job that runs over a tables folder, by name."""
     found: dict[str, Job] = {}
-    for module in (exam, student, passenger, posts):
+    for module in (exam, exam_reports, student, courses, passenger, posts):
         for name, value in vars(module).items():
             if not inspect.isfunction(value) or value.__module__ != module.__name__:
                 continue
@@ -33,6 +45,31 @@ def jobs() -> dict[str, Job]:
     return found
 
 
+def _connection(spark: SparkSession) -> dict[str, str] | None:
+    return warehouse_connection(spark) if spark.conf.get(WAREHOUSE_URL_KEY, None) else None
+
+
+def load_exam_files(spark: SparkSession, files: str, root: str) -> None:
+    run = exam.exam_lake(spark, files, root, _connection(spark))
+    print(f"{run.lines} lines read, {run.unreadable_lines} unreadable")
+
+
+def load_student_archives(spark: SparkSession, archives: str, root: str) -> None:
+    student.features_from_archives(spark, archives, root, _connection(spark))
+
+
+def capture_posts(spark: SparkSession, source: str, root: str) -> None:
+    stream = posts.post_stream_source(spark, source, schema=posts.POST_SCHEMA)
+    run_capture(stream, Capture(root), TRACKED_TERMS)
+
+
+PIPELINES: dict[str, Callable[[SparkSession, str, str], None]] = {
+    "load-exam-files": load_exam_files,
+    "load-student-archives": load_student_archives,
+    "capture-posts": capture_posts,
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="microlake", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
@@ -42,12 +79,15 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     registry = jobs()
     if args.list:
-        print("\n".join(sorted(registry)))
+        print("\n".join(sorted([*registry, *PIPELINES])))
         return 0
-    if not (args.job and args.tables_dir and args.output_dir) or args.job not in registry:
-        names = ", ".join(sorted(registry))
+    if not (args.job and args.tables_dir and args.output_dir) or args.job not in {**registry, **PIPELINES}:
+        names = ", ".join(sorted([*registry, *PIPELINES]))
         parser.error(f"give a job ({names}), a tables folder and an output folder")
     spark = SparkSession.builder.appName(f"microlake-{args.job}").getOrCreate()
+    if args.job in PIPELINES:
+        PIPELINES[args.job](spark, args.tables_dir, args.output_dir)
+        return 0
     registry[args.job](spark, args.tables_dir).write.mode("overwrite").parquet(args.output_dir)
     return 0
 

@@ -28,14 +28,16 @@ def recode_values(df: DataFrame, specs: Iterable[tuple]) -> DataFrame:
     return df.withColumns({out: X.recode(source, codebook) for source, out, codebook in specs})
 
 
-def center(df: DataFrame, column: str, out: str, by: Sequence[str] = ()) -> DataFrame:
+def center(df: DataFrame, column: str, out: str, by: Sequence[str] = (),
+           few_groups: bool = False) -> DataFrame:
     """``out = column - mean(column)``, the mean taken over all rows of ``df`` or, with
     ``by``, over the rows of the same group (NULL is a group).
 
     The overall mean is a one-row aggregate joined back by broadcast: a global window would
     pull every row into a single task. Group means are one row per group, joined back on the
     group with null-safe equality; adaptive execution broadcasts them when their measured
-    size allows. The input is read twice, so stage costly inputs first.
+    size allows. Set ``few_groups`` where the values of ``by`` are few by nature, such as years:
+    the means are then always broadcast and no row is shuffled on its group. The input is read twice, so stage costly inputs first.
     """
     value = X.nan_to_null(F.col(column))
     if not by:
@@ -51,7 +53,7 @@ def center(df: DataFrame, column: str, out: str, by: Sequence[str] = ()) -> Data
     for c in by:
         part = F.col(c).eqNullSafe(F.col(f"__by_{c}"))
         condition = part if condition is None else condition & part
-    joined = df.join(means, condition, "inner")
+    joined = df.join(F.broadcast(means) if few_groups else means, condition, "inner")
     return (
         joined.withColumn(out, value.cast("double") - F.col("__mean"))
         .drop("__mean", *[f"__by_{c}" for c in by])

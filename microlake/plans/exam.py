@@ -23,11 +23,10 @@ from microlake.operators import profiles as P
 from microlake.operators import relational as R
 from microlake.operators.features import catalog_entries, conform, decode_labels
 from microlake.plans.common import warehouse_connection
-from microlake.sources.delimited import read_delimited, read_type_catalog
+from microlake.sources.delimited import read_delimited, read_type_catalog, unreadable_columns
 from microlake.sources.tables import read_table
 from microlake.sources.views import rebind, register
-from microlake.sources.warehouse import read_table as read_warehouse
-from microlake.sources.warehouse import write_table
+from microlake.sources.warehouse import even_ranges, read_ranges, write_table
 from microlake.sources.zones import read_zone, write_zone
 from microlake.workspace import join, run_dir
 
@@ -41,6 +40,7 @@ SCORE_MEANS = {
     "nu_nota_cn": "mean_cn", "nu_nota_ch": "mean_ch", "nu_nota_lc": "mean_lc",
     "nu_nota_mt": "mean_mt", "nu_nota_redacao": "mean_redacao",
 }
+RAW_LINE, FAULTS = "__line", "__faults"
 LABEL_COLUMNS = [out for _, out, _, _ in EXAM_LABELS]
 
 log = logging.getLogger(__name__)
@@ -74,21 +74,28 @@ def curated_from_table(spark: SparkSession, tables_dir: str,
 
 
 def read_raw_exam_files(spark: SparkSession, files: str | Sequence[str],
-                        schema: StructType | None = None) -> DataFrame:
+                        schema: StructType | str | None = None,
+                        unreadable: str | None = None) -> DataFrame:
     """Yearly raw files: ISO-8859-1, ';'-separated, one header line each. Files whose header
-    differs from the schema fail the read instead of being bound by position."""
-    return read_delimited(spark, files, sep=";", encoding="ISO-8859-1", schema=schema)
+    differs from the schema fail the read instead of being bound by position. ``unreadable`` is
+    that of ``read_delimited``."""
+    return read_delimited(spark, files, sep=";", encoding="ISO-8859-1", schema=schema,
+                          unreadable=unreadable)
 
 
 @dataclass
 class ExamLakeRun:
     """Outcome of one lake run: curated rows (read back from the curated zone), the count of
-    raw rows of the reported state, and where the zones are."""
+    raw rows of the reported state, where the zones are, and how many lines were read and how many
+    of them were unreadable."""
 
     curated: DataFrame
     state_rows: int | None
     staged_path: str
     curated_path: str
+    quarantine_path: str
+    lines: int
+    unreadable_lines: int
 
 
 def exam_lake(
@@ -97,12 +104,13 @@ def exam_lake(
     root: str,
     connection: Mapping[str, str] | None,
     table: str = "exam_curated",
-    schema: StructType | None = None,
+    schema: StructType | str | None = None,
     catalog_file: str | None = None,
     exclude: Sequence[str] = CONFORM_EXCLUDE,
     drop_columns: Sequence[str] = (),
     partitions: int | None = None,
-    report_state: str = "MG",
+    report_state: str | None = "MG",
+    max_connections: int | None = 16,
 ) -> ExamLakeRun:
     """Raw files → staged zone → curated zone → warehouse table, all replaced on each run.
 
@@ -115,43 +123,59 @@ def exam_lake(
     (for example to 1g) for fewer, larger files on very large inputs. Rerunning on the same
     input leaves the same zones and table. With ``connection`` None the warehouse step is left
     out, for warehouses that bulk-load the curated zone themselves; with ``report_state`` None
-    no state is counted.
+    no state is counted. ``max_connections`` caps the tasks that write to the warehouse at once.
+
+    A line with a value that its column's type can't hold goes to the quarantine zone, with its
+    registration number and the names of the faulty columns, and to no other zone.
     """
-    raw = read_raw_exam_files(spark, raw_files, schema)
+    schema = schema or read_raw_exam_files(spark, raw_files).schema
+    raw = read_raw_exam_files(spark, raw_files, schema, unreadable=RAW_LINE)
+    raw = raw.withColumn(FAULTS, unreadable_columns(raw, RAW_LINE, ";"))
+    faulty = F.coalesce(F.size(FAULTS) > 0, F.lit(False))
     entries = catalog_entries(read_type_catalog(spark, catalog_file)) if catalog_file else None
 
     def conformed(rows: DataFrame) -> DataFrame:
-        return rows if entries is None else conform(rows, entries, exclude)
+        readable = rows.filter(~faulty).drop(RAW_LINE, FAULTS)
+        return readable if entries is None else conform(readable, entries, exclude)
+
+    counts = [F.count(F.lit(1)).alias("lines"), F.count_if(faulty).alias("unreadable")]
+    if report_state is not None:
+        counts.append(F.count_if(F.col(STATE) == F.lit(report_state)).alias("state_rows"))
 
     staged_path = join(root, "staged")
     if partitions is None:
         # One pass over the raw files: each input split writes its own file per year, and the
-        # state count is observed while writing, on the rows as delivered. The observation sits
+        # counts are observed while writing, on the rows as delivered. The observation sits
         # in the final stage of the write, where Spark applies each task's metrics once, so
         # retried tasks do not count twice.
         observation = Observation("raw_exam_rows")
-        observed = raw if report_state is None else raw.observe(
-            observation, F.count_if(F.col(STATE) == F.lit(report_state)).alias("state_rows")
-        )
-        known = staged(conformed(observed))
+        known = staged(conformed(raw.observe(observation, *counts)))
         write_zone(known, staged_path, partition_by=[YEAR])
-        state_rows = None if report_state is None else observation.get["state_rows"]
+        counted = observation.get
     else:
-        state_rows = None if report_state is None else R.count_rows(
-            R.where_equals(raw, STATE, report_state)).first()["n"]
+        counted = raw.agg(*counts).first().asDict()
         known = staged(conformed(raw))
         write_zone(R.rebalance(known, n=partitions), staged_path, partition_by=[YEAR])
+    state_rows = counted.get("state_rows")
     if state_rows is not None:
         log.info("raw exam rows of state %s: %d", report_state, state_rows)
 
+    bad = raw.filter(faulty).select(
+        "nu_inscricao", F.col(FAULTS).alias("bad_columns"), F.col(RAW_LINE).alias("line"))
+    quarantine_path = join(root, "quarantine")
+    write_zone(bad if counted["unreadable"] else bad.limit(0), quarantine_path)
+    log.info("raw exam lines: %d, unreadable: %d", counted["lines"], counted["unreadable"])
+
     curated_path = join(root, "curated")
     rows = R.drop(read_zone(spark, staged_path, schema=known.schema), drop_columns)
     write_zone(curate(rows), curated_path)
 
     published = read_zone(spark, curated_path)
     if connection is not None:
-        write_table(published, connection, table, mode="overwrite")
-    return ExamLakeRun(published, state_rows, staged_path, curated_path)
+        write_table(published, connection, table, mode="overwrite",
+                    max_connections=max_connections)
+    return ExamLakeRun(published, state_rows, staged_path, curated_path, quarantine_path,
+                       counted["lines"], counted["unreadable"])
 
 
 # ---------------------------------------------------------------------------------------------
@@ -307,17 +331,15 @@ def exam_year_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFra
 
 def exam_warehouse_overwrite(spark: SparkSession, tables_dir: str,
                              table: str = "exam_candidates_published",
-                             read_partitions: int = 8) -> DataFrame:
+                             read_partitions: int = 8,
+                             max_connections: int | None = 16) -> DataFrame:
     """Publish all exam rows to a warehouse table, replacing it, and read the table back as
-    ``read_partitions`` parallel range queries over the registration number."""
+    ``read_partitions`` parallel queries over ranges of the registration number with about equally
+    many rows."""
     connection = warehouse_connection(spark)
     rows = read_table(spark, tables_dir, EXAM)
-    write_table(rows, connection, table, mode="overwrite")
-    low, high = rows.agg(F.min("nu_inscricao"), F.max("nu_inscricao")).first()
-    if low is None:
-        return read_warehouse(spark, connection, table)
-    return read_warehouse(spark, connection, table, partitions=read_partitions,
-                          partition_column="nu_inscricao", bounds=(low, high))
+    write_table(rows, connection, table, mode="overwrite", max_connections=max_connections)
+    return read_ranges(spark, connection, table, even_ranges(rows, "nu_inscricao", read_partitions))
 
 
 # ---------------------------------------------------------------------------------------------

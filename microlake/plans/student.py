@@ -30,8 +30,7 @@ from microlake.sources.archives import read_archive_columns
 from microlake.sources.delimited import read_decimal_comma, read_delimited, write_delimited
 from microlake.sources.sinks import preview_json, write_json
 from microlake.sources.tables import read_table
-from microlake.sources.warehouse import read_table as read_warehouse
-from microlake.sources.warehouse import write_table
+from microlake.sources.warehouse import even_ranges, read_ranges, write_table
 from microlake.sources.zones import read_zone, write_zone
 from microlake.workspace import join, run_dir, shared_dir
 
@@ -123,14 +122,15 @@ def publish_features(
     spark: SparkSession,
     features: DataFrame,
     root: str,
-    connection: Mapping[str, str],
+    connection: Mapping[str, str] | None,
     table: str,
     columns: Sequence[str],
     preview_order: Sequence[str] = (),
+    max_connections: int | None = 16,
 ) -> FeatureRun:
     """Stage the features once in ``root`` (their mean needs two passes over the input, and
     three outputs read them), then write the JSON preview, the comma-separated text (replaced)
-    and the warehouse append (a rerun appends again)."""
+    and the warehouse append (a rerun appends again), which is left out if ``connection`` is None."""
     staged_path = join(root, "features")
     write_zone(features, staged_path)
     staged = read_zone(spark, staged_path)
@@ -142,7 +142,8 @@ def publish_features(
     result = staged.select(*columns)
     text_path = join(root, "text")
     write_delimited(result, text_path)
-    write_table(result, connection, table, mode="append")
+    if connection is not None:
+        write_table(result, connection, table, mode="append", max_connections=max_connections)
     return FeatureRun(result, preview, text_path, staged_path)
 
 
@@ -150,7 +151,7 @@ def features_from_archives(
     spark: SparkSession,
     archives: str,
     root: str,
-    connection: Mapping[str, str],
+    connection: Mapping[str, str] | None,
     member_glob: str = "*",
     table: str = "student_features_wide",
 ) -> FeatureRun:
@@ -216,8 +217,7 @@ def student_attach_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows of the few columns used are one row per key, as full-row deduplication would give;
     copies are combined map-side first, in a hash aggregation. The base
     is checkpointed to the shared folder once: the parts and the age mean read it instead of
-    repeating the scan and deduplication, and the checkpoint keeps its hash partitioning by
-    key, so the parts join back without another shuffle.
+    repeating the scan and deduplication. Joining the parts back shuffles them by key.
     """
     rows = read_table(spark, tables_dir, SURVEY)
     shared_dir(spark)
@@ -237,7 +237,7 @@ def student_features_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six-column feature table with age centred within each survey year, so that the
     two yearly cohorts are not pooled; the year leads the columns."""
     kept = feature_filter(read_table(spark, tables_dir, SURVEY))
-    centred = center(kept, "nu_idade", "idadecent", by=["nu_ano"])
+    centred = center(kept, "nu_idade", "idadecent", by=["nu_ano"], few_groups=True)
     squared = power(centred, "idadecent", 2, "idade2")
     return recode_values(squared, RECODES).select("nu_ano", *NARROW_COLUMNS)
 
@@ -253,7 +253,7 @@ def student_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def student_warehouse_append(spark: SparkSession, tables_dir: str,
-                             table: str | None = None) -> DataFrame:
+                             table: str | None = None, read_partitions: int = 8) -> DataFrame:
     """Append the six-column feature table twice to a warehouse table and read it back.
 
     Rows go to exactly the ``table`` named, on top of what it holds; without a name, to a new one.
@@ -266,7 +266,8 @@ def student_warehouse_append(spark: SparkSession, tables_dir: str,
     features = read_zone(spark, staged_path)
     write_table(features, connection, target, mode="append")
     write_table(features, connection, target, mode="append")
-    return read_warehouse(spark, connection, target)
+    # The ranges cover every row, those of earlier runs included.
+    return read_ranges(spark, connection, target, even_ranges(features, "idadecent", read_partitions))
 
 
 def student_preview_json(spark: SparkSession, tables_dir: str) -> DataFrame:

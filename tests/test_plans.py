@@ -4,6 +4,7 @@ projections reach the Parquet scan, and nothing is gathered into a single task."
 import pytest
 
 from microlake.plans import exam as E
+from microlake.plans import exam_reports as R
 from microlake.plans import passenger as PA
 from microlake.plans import student as S
 from tests.conftest import tables
@@ -46,3 +47,18 @@ def test_score_band_shares_use_a_window_partitioned_by_state(spark):
     assert "partial_count" in text
     window = [line for line in text.splitlines() if "Window [" in line]
     assert window and all("sg_uf_residencia" in line.split("],")[-1] for line in window)
+
+
+def test_centring_by_year_never_shuffles_rows_on_the_year(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(S.student_features_by_year(spark, tables("sf0.01")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_ranking_sorts_totals_not_candidates(spark):
+    text = plan(R.exam_candidate_ranking(spark, tables("sf0.01")))
+    below = text[text.index("Window ["):]
+    assert "partial_count" in below and "partial_max" in below
