@@ -26,7 +26,7 @@ from microlake.plans.common import warehouse_connection
 from microlake.sources.delimited import read_delimited, read_type_catalog, unreadable_columns
 from microlake.sources.tables import read_table
 from microlake.sources.views import rebind, register
-from microlake.sources.warehouse import even_ranges, read_ranges, write_table
+from microlake.sources.warehouse import delete_rows, even_ranges, read_ranges, write_table
 from microlake.sources.zones import read_zone, write_zone
 from microlake.workspace import join, run_dir
 
@@ -111,9 +111,14 @@ def exam_lake(
     partitions: int | None = None,
     report_state: str | None = "MG",
     max_connections: int | None = 16,
+    keep_other_years: bool = False,
 ) -> ExamLakeRun:
     """Raw files → staged zone → curated zone → warehouse table, all replaced on each run.
 
+    With ``keep_other_years`` the raw files are a delivery for a lake that exists already: both
+    zones and the table get the years in the files anew and keep all other years. Stopped halfway,
+    the same call again completes it. The run's ``curated`` has all years.
+
     ``catalog_file`` switches on type-catalog conformance right after reading; ``drop_columns``
     are removed before labels are added. By default the raw files are read once: every input
     split writes its rows straight into the year folders, with no shuffle. ``partitions``
@@ -150,12 +155,13 @@ def exam_lake(
         # retried tasks do not count twice.
         observation = Observation("raw_exam_rows")
         known = staged(conformed(raw.observe(observation, *counts)))
-        write_zone(known, staged_path, partition_by=[YEAR])
+        write_zone(known, staged_path, partition_by=[YEAR], keep_others=keep_other_years)
         counted = observation.get
     else:
         counted = raw.agg(*counts).first().asDict()
         known = staged(conformed(raw))
-        write_zone(R.rebalance(known, n=partitions), staged_path, partition_by=[YEAR])
+        write_zone(R.rebalance(known, n=partitions), staged_path, partition_by=[YEAR],
+                   keep_others=keep_other_years)
     state_rows = counted.get("state_rows")
     if state_rows is not None:
         log.info("raw exam rows of state %s: %d", report_state, state_rows)
@@ -167,12 +173,19 @@ def exam_lake(
     log.info("raw exam lines: %d, unreadable: %d", counted["lines"], counted["unreadable"])
 
     curated_path = join(root, "curated")
-    rows = R.drop(read_zone(spark, staged_path, schema=known.schema), drop_columns)
-    write_zone(curate(rows), curated_path)
-
-    published = read_zone(spark, curated_path)
+    years = None
+    if keep_other_years:
+        years = {YEAR: [row[0] for row in known.select(YEAR).distinct().collect()]}
+    rows = R.drop(read_zone(spark, staged_path, known.schema, years), drop_columns)
+    curated = curate(rows)
+    write_zone(curated, curated_path, partition_by=[YEAR], keep_others=keep_other_years)
+
+    published = read_zone(spark, curated_path, curated.schema)
     if connection is not None:
-        write_table(published, connection, table, mode="overwrite",
+        if keep_other_years:
+            delete_rows(spark, connection, table, YEAR, years[YEAR])
+        write_table(read_zone(spark, curated_path, curated.schema, years), connection, table,
+                    mode="append" if keep_other_years else "overwrite",
                     max_connections=max_connections)
     return ExamLakeRun(published, state_rows, staged_path, curated_path, quarantine_path,
                        counted["lines"], counted["unreadable"])

@@ -11,13 +11,18 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from microlake.functions.codebooks import TRACKED_TERMS
 from microlake.sources.tables import read_table, table_path
+from microlake.sources.zones import read_zone
 from microlake.streaming import capture as C
 from microlake.streaming.messages import decode_messages, quarantine, track
 from microlake.workspace import join, run_dir
 
 POSTS = "post_stream"
 CAPTURE_COLUMNS = ["stream_offset", "received_at", "id", "text"]
-
+LAKE_SCHEMA = (
+    "created_day date, id bigint, created_at timestamp, text string, lang string, user_id bigint, "
+    "screen_name string, followers_count bigint, hashtags array<string>, repost_count bigint, "
+    "terms array<string>"
+)
 
 POST_SCHEMA = StructType([
     StructField("stream_offset", LongType()),
@@ -80,6 +85,29 @@ def post_capture_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.first_deliveries(C.read_captured(spark, capture))
 
 
+def _published_posts(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """Capture the post stream and publish its messages; returns the published table's folder."""
+    capture = capture_posts(spark, post_table_stream(spark, tables_dir), job)
+    path = join(capture.root, "published")
+    C.publish_messages(spark, capture, path, TRACKED_TERMS)
+    return path
+
+
+def post_capture_after_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First deliveries of the captured messages that no deletion notice withdraws."""
+    path = _published_posts(spark, tables_dir, "post_capture_after_deletions")
+    schema = "id bigint, stream_offset bigint, received_at timestamp, text string"
+    return spark.read.schema(schema).parquet(path).select("id", "stream_offset", "received_at",
+                                                          "text")
+
+
+def post_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured messages that were not withdrawn, with author, language and hashtags, as a table
+    with one partition per day of creation."""
+    path = _published_posts(spark, tables_dir, "post_lake")
+    return read_zone(spark, path, schema=StructType.fromDDL(LAKE_SCHEMA))
+
+
 def post_top_accounts(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The accounts behind the most captured messages (top ``n``), from the capture."""
     capture = capture_posts(spark, post_table_stream(spark, tables_dir), "post_top_accounts")
@@ -123,6 +151,8 @@ SELECT stream_offset, received_at, payload,
        CASE WHEN json_valid(payload)
             THEN TRY_CAST(json_extract_string(payload, '$.created_at') AS TIMESTAMPTZ) END
          AS created_at,
+       CASE WHEN json_valid(payload) THEN TRY_CAST(json_extract(payload, '$.delete.status.id')
+                                                   AS BIGINT) END AS withdrawn_id,
        CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.user.screen_name') END
          AS screen_name,
        CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.lang') END AS lang
@@ -165,6 +195,21 @@ SELECT id, min(stream_offset) AS stream_offset,
 FROM ({MATCHED_POSTS_SQL}) WHERE id IS NOT NULL GROUP BY id
 """
 
+MESSAGES_NOT_WITHDRAWN_SQL = f"""
+SELECT * FROM ({FIRST_DELIVERIES_SQL}) WHERE id NOT IN (
+  SELECT withdrawn_id FROM ({DECODED_POSTS_SQL}) WHERE parsed AND withdrawn_id IS NOT NULL)
+"""
+
+PUBLISHED_MESSAGES_SQL = f"""
+SELECT CAST(m.created_at AT TIME ZONE 'UTC' AS DATE) AS created_day, m.id, m.created_at, m.text,
+       m.lang, CAST(json_extract(m.payload, '$.user.id') AS BIGINT) AS user_id, m.screen_name,
+       CAST(json_extract(m.payload, '$.user.followers_count') AS BIGINT) AS followers_count,
+       CAST(json_extract(m.payload, '$.entities.hashtags') AS VARCHAR[]) AS hashtags,
+       CAST(json_extract(m.payload, '$.repost_count') AS BIGINT) AS repost_count, m.terms
+FROM ({MATCHED_POSTS_SQL}) m
+JOIN ({MESSAGES_NOT_WITHDRAWN_SQL}) k ON m.id = k.id AND m.stream_offset = k.stream_offset
+"""
+
 COUNTS_BY_TERM_SQL = f"""
 WITH hits AS (SELECT id, unnest(terms) AS term FROM ({MATCHED_POSTS_SQL}))
 SELECT t.term, count(DISTINCT h.id) AS n_messages, count(h.term) AS n_deliveries

@@ -10,14 +10,17 @@ from pyspark.sql.types import StructType
 
 
 def write_zone(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
+    keep_others: bool = False,
 ) -> None:
     """Write ``df`` as the zone at ``path``.
 
     Overwrite replaces the whole zone, so partitions absent from the new rows disappear
-    (static overwrite, set on this write only so the session setting is untouched).
+    (static overwrite, set on this write only so the session setting is untouched). With
+    ``keep_others`` only the partitions that the new rows have are replaced.
     """
-    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
+    replaced = "dynamic" if keep_others else "static"
+    writer = df.write.mode(mode).option("partitionOverwriteMode", replaced)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

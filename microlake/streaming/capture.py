@@ -1,11 +1,11 @@
 """Continuous keyword capture into JSON-lines files, and reports over the captured messages.
 
 The capture is one Structured Streaming query that decodes each payload once and writes the
-matching messages, and the undecodable payloads kept apart in a quarantine, through one file
-sink. Its commit log makes each micro-batch land exactly once: a query restarted on its
+matching messages, the deletion notices, and the undecodable payloads kept apart in a quarantine,
+through one file sink. Its commit log makes each micro-batch land exactly once: a query restarted on its
 checkpoint resumes at the stored offsets, and a batch that had already been written before a
-stop is skipped instead of written again. Output folders are partitioned by kind (match or
-quarantine) and by the run's start time.
+stop is skipped instead of written again. Output folders are partitioned by kind (match, notice
+or quarantine) and by the run's start time.
 
 Running counts per term and per creation hour are stateful streaming aggregations over the
 capture's committed matches, read as a stream, with their current totals rewritten after
@@ -24,9 +24,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType, LongType, StringType, StructField, StructType, TimestampType,
+)
 
 from microlake.functions.keywords import matched_terms, mentions_any
+from microlake.sources.zones import write_zone
 from microlake.streaming.messages import decode_messages
 from microlake.workspace import join
 
@@ -34,10 +37,10 @@ from microlake.workspace import join
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 KEPT_VERSIONS = 8
-MATCH, QUARANTINE = "match", "quarantine"
+MATCH, NOTICE, QUARANTINE = "match", "notice", "quarantine"
 
-# Everything one capture writes: matched messages carry the decoded fields, quarantined ones
-# the raw payload; ``kind`` and ``run_stamp`` are the partition folders.
+# Everything one capture writes: matched messages carry the decoded fields, notices the id of the
+# withdrawn message, quarantined ones the raw payload; ``kind`` and ``run_stamp`` are the partition folders.
 MESSAGE_SCHEMA = StructType([
     StructField("stream_offset", LongType()),
     StructField("received_at", TimestampType()),
@@ -46,13 +49,18 @@ MESSAGE_SCHEMA = StructType([
     StructField("text", StringType()),
     StructField("screen_name", StringType()),
     StructField("lang", StringType()),
+    StructField("user_id", LongType()),
+    StructField("followers_count", LongType()),
+    StructField("hashtags", ArrayType(StringType())),
+    StructField("repost_count", LongType()),
+    StructField("withdrawn_id", LongType()),
     StructField("payload", StringType()),
     StructField("kind", StringType()),
     StructField("run_stamp", StringType()),
 ])
 
 CAPTURED_COLUMNS = ["stream_offset", "received_at", "id", "created_at", "text", "screen_name",
-                    "lang", "run_stamp"]
+                    "lang", "user_id", "followers_count", "hashtags", "repost_count", "run_stamp"]
 QUARANTINE_COLUMNS = ["stream_offset", "received_at", "payload", "run_stamp"]
 
 
@@ -87,19 +95,22 @@ def start_capture(
 ) -> StreamingQuery:
     """Start the capture on ``stream`` (stream_offset, received_at, payload).
 
-    One query decodes each payload once and writes matches and undecodable payloads through
-    the same file sink, apart in ``kind=match`` and ``kind=quarantine`` folders, each under
-    a folder named by the run's start time. Messages that decode but do not match are
-    dropped.
+    One query decodes each payload once and writes matches, deletion notices and undecodable
+    payloads through the same file sink, apart in a folder for each kind, each under a folder
+    named by the run's start time. Other messages are dropped. A notice that is itself a match
+    is stored as a match and keeps the id it withdraws.
     """
     stamp = stamp or run_stamp()
     trigger = trigger or {"availableNow": True}
     decoded = decode_messages(stream, payload)
-    kept = decoded.where(~F.col("parsed") | mentions_any(F.col("text"), terms))
-    out = kept.select(
-        "stream_offset", "received_at", "id", "created_at", "text", "screen_name", "lang",
+    kind = (F.when(~F.col("parsed"), QUARANTINE).when(mentions_any(F.col("text"), terms), MATCH)
+            .when(F.col("withdrawn_id").isNotNull(), NOTICE))
+    out = decoded.withColumn("kind", kind).where(F.col("kind").isNotNull()).select(
+        "stream_offset", "received_at", "id", "created_at",
+        F.when(F.col("kind") != NOTICE, F.col("text")).alias("text"), "screen_name", "lang",
+        "user_id", "followers_count", "hashtags", "repost_count", "withdrawn_id",
         F.when(~F.col("parsed"), F.col(payload)).alias("payload"),
-        F.when(F.col("parsed"), F.lit(MATCH)).otherwise(F.lit(QUARANTINE)).alias("kind"),
+        "kind",
         F.lit(stamp).alias("run_stamp"),
     )
     return (
@@ -132,6 +143,12 @@ def read_captured(spark: SparkSession, capture: Capture) -> DataFrame:
     return messages.where(F.col("kind") == MATCH).select(*CAPTURED_COLUMNS)
 
 
+def read_withdrawn(spark: SparkSession, capture: Capture) -> DataFrame:
+    """The distinct ``id`` of every message that a captured deletion notice names."""
+    named = _read_messages(spark, capture).where(F.col("withdrawn_id").isNotNull())
+    return named.select(F.col("withdrawn_id").alias("id")).distinct()
+
+
 def read_quarantine(spark: SparkSession, capture: Capture) -> DataFrame:
     """Committed undecodable payloads of every run."""
     messages = _read_messages(spark, capture)
@@ -260,13 +277,33 @@ def first_deliveries(captured: DataFrame) -> DataFrame:
     The minimum of (offset, arrival, text) is combined map-side, so redelivery bursts are
     collapsed before the shuffle on id.
     """
-    first = F.min(F.struct("stream_offset", "received_at", "text")).alias("first")
-    return (
-        captured.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(first)
-        .select("id", "first.stream_offset", "first.received_at", "first.text")
-    )
+    return _first_rows(captured, ["stream_offset", "received_at", "text"])
+
+
+def _first_rows(captured: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``id`` and ``columns``, which start with the stream offset, of each message's first row."""
+    first = F.min(F.struct(*columns)).alias("first")
+    found = captured.where(F.col("id").isNotNull()).groupBy("id").agg(first)
+    return found.select("id", "first.*")
+
+
+def publish_messages(spark: SparkSession, capture: Capture, path: str,
+                     terms: Sequence[str]) -> None:
+    """Write the table of captured messages at ``path``, one folder per UTC day of creation.
+
+    Each message is there once, from its first delivery, with the ``terms`` it mentions; messages
+    that a deletion notice names are not, wherever the notice stands in the stream. The table is
+    replaced as a whole, so a message withdrawn since the last run disappears from it, and running
+    again over the same capture leaves the same rows. Messages without a readable time of creation
+    have a folder of their own.
+    """
+    rows = _first_rows(read_captured(spark, capture), [
+        "stream_offset", "received_at", "created_at", "text", "lang", "user_id", "screen_name",
+        "followers_count", "hashtags", "repost_count"])
+    kept = rows.join(read_withdrawn(spark, capture), "id", "left_anti")
+    day = F.to_date(F.to_utc_timestamp("created_at", F.current_timezone()))
+    kept = kept.withColumns({"terms": matched_terms(F.col("text"), terms), "created_day": day})
+    write_zone(kept, path, partition_by=["created_day"])
 
 
 def counts_by_term(captured: DataFrame, terms: Sequence[str]) -> DataFrame:

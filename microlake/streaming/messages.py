@@ -11,6 +11,8 @@ from microlake.functions.keywords import matched_terms, mentions_any
 
 # A JSON object starts with '{' after optional JSON white space.
 _OBJECT_START = r"^[ \t\r\n]*\{"
+
+
 def _single_object(payload: Column) -> Column:
     """True when nothing but white space follows the first JSON value of ``payload``.
 
@@ -26,10 +28,22 @@ def _single_object(payload: Column) -> Column:
     return (as_array == 1) & (as_object == 1)
 
 
+def _field(message: str, path: str, kind: str) -> Column:
+    """The field at ``path`` if its JSON value is of the SQL type ``kind``, without conversion;
+    else NULL. An empty list is a list of any kind."""
+    value = F.try_variant_get(message, path, "variant")
+    found = F.schema_of_variant(value)
+    fits = found == kind.upper()
+    if kind.startswith("array"):
+        fits = fits | (found == "ARRAY<VOID>")
+    return F.when(fits, F.try_variant_get(message, path, kind))
+
+
 def decode_messages(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``parsed`` (true when the payload is one JSON object), ``id`` (bigint), ``text``
-    (unescaped), ``created_at`` (UTC timestamp), the author's ``screen_name`` and the declared
-    ``lang``, each NULL when absent or unreadable.
+    (unescaped), ``created_at`` (UTC timestamp), the author's ``screen_name``, ``user_id`` and
+    ``followers_count``, the declared ``lang``, ``hashtags``, ``repost_count`` and, for a deletion
+    notice, the ``withdrawn_id`` it names, each NULL when absent or unreadable.
 
     Parsing is Spark's own JSON-to-variant parser, done once per message; fields are then
     read from the variant without parsing again. Text after the first object (trailing
@@ -49,8 +63,13 @@ def decode_messages(df: DataFrame, payload: str = "payload") -> DataFrame:
         .withColumn(
             "created_at", F.try_variant_get("__v", "$.created_at", "string").try_cast("timestamp")
         )
-        .withColumn("screen_name", F.try_variant_get("__v", "$.user.screen_name", "string"))
-        .withColumn("lang", F.try_variant_get("__v", "$.lang", "string"))
+        .withColumn("screen_name", _field("__v", "$.user.screen_name", "string"))
+        .withColumn("lang", _field("__v", "$.lang", "string"))
+        .withColumn("user_id", _field("__v", "$.user.id", "bigint"))
+        .withColumn("followers_count", _field("__v", "$.user.followers_count", "bigint"))
+        .withColumn("hashtags", _field("__v", "$.entities.hashtags", "array<string>"))
+        .withColumn("repost_count", _field("__v", "$.repost_count", "bigint"))
+        .withColumn("withdrawn_id", _field("__v", "$.delete.status.id", "bigint"))
         .drop("__v")
     )
 

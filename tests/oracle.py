@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -32,6 +33,8 @@ def _norm(value, digits):
         return tuple(_norm(v, digits) for v in value)
     if isinstance(value, np.ndarray):
         return tuple(_norm(v, digits) for v in value.tolist())
+    if type(value) is datetime.date:
+        return pd.Timestamp(value)
     if isinstance(value, pd.Timestamp):
         return value.tz_localize(None) if value.tzinfo else value
     try:

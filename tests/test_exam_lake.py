@@ -65,7 +65,7 @@ def test_lake_is_rerunnable_and_replaces(spark, scratch):
                         table="lake_test", schema=SCHEMA)
     assert _rows(again.curated) == curated
     assert _rows(read_warehouse(spark, connection, "lake_test")) == _rows(
-        read_zone(spark, again.curated_path))
+        read_zone(spark, again.curated_path, again.curated.schema))
 
     _write(raw, "MICRODADOS_A.csv", [HEADER] + LINES_A[:2])
     smaller = E.exam_lake(spark, os.path.join(raw, "MICRODADOS*.csv"), root, connection,
@@ -123,3 +123,18 @@ def test_lake_without_state_report(spark, scratch):
     run = E.exam_lake(spark, os.path.join(raw, "*.csv"), os.path.join(scratch, "lake"), None,
                       schema=SCHEMA, report_state=None)
     assert run.state_rows is None and run.curated.count() == 2
+
+
+def test_delivery_replaces_only_its_years(spark, scratch):
+    raw, root = os.path.join(scratch, "landing"), os.path.join(scratch, "lake")
+    _write(raw, "first.csv", [HEADER] + LINES_A + LINES_B)
+    _write(raw, "second.csv", [HEADER, LINES_B[0].replace(";mg;", ";MG;")])
+    connection = warehouse_connection(spark)
+    E.exam_lake(spark, os.path.join(raw, "first.csv"), root, connection, "lake_by_year", SCHEMA)
+    for _ in range(2):  # loading a delivery again changes nothing
+        run = E.exam_lake(spark, os.path.join(raw, "second.csv"), root, connection,
+                          "lake_by_year", SCHEMA, keep_other_years=True)
+        curated = _rows(run.curated)
+        assert [r[:3] for r in curated] == [(180000000002, 2018, " SP"), (190000000003, 2019, "MG")]
+        assert _rows(read_warehouse(spark, connection, "lake_by_year")) == curated
+        assert read_zone(spark, run.staged_path).count() == 2

@@ -14,6 +14,8 @@ CASES = [
     (PO.post_bad_messages, PO.BAD_MESSAGES_SQL),
     (PO.post_keyword_capture, PO.CAPTURED_POSTS_SQL),
     (PO.post_capture_dedup, PO.FIRST_DELIVERIES_SQL),
+    (PO.post_capture_after_deletions, PO.MESSAGES_NOT_WITHDRAWN_SQL),
+    (PO.post_lake, PO.PUBLISHED_MESSAGES_SQL),
     (PO.post_keyword_counts_by_term, PO.COUNTS_BY_TERM_SQL),
     (PO.post_keyword_counts_by_hour, PO.COUNTS_BY_HOUR_SQL),
     (PO.post_top_accounts, PO.TOP_ACCOUNTS_SQL),
