@@ -45,6 +45,8 @@ SURVEY_COLUMNS = [
 ]
 SURVEY_TYPES = {"nu_linha": "bigint", "nu_ano": "int", "co_curso": "bigint", "co_grupo": "int",
                 "nu_idade": "int"}
+LOADED_ROWS = ("arquivo string, nu_linha bigint, co_grupo int, tp_sexo string, nu_idade int, "
+               "qe_i01 string, qe_i02 string, archive_id string")
 NARROW_SCHEMA = StructType([
     StructField("co_grupo", IntegerType()), StructField("tp_sexo", StringType()),
     StructField("cor", StringType()), StructField("estcivil", StringType()),
@@ -93,17 +95,21 @@ def read_student_text(spark: SparkSession, files: str | Sequence[str]) -> DataFr
                               types={"co_grupo": "int", "nu_idade": "int"})
 
 
-def read_student_archives(spark: SparkSession, archives: str, member_glob: str = "*",
-                          columns: Sequence[str] = SURVEY_COLUMNS[2:]) -> DataFrame:
+def read_student_archives(spark: SparkSession, archives: str | Sequence[str],
+                          member_glob: str = "*", columns: Sequence[str] = SURVEY_COLUMNS[2:],
+                          skip: DataFrame | None = None) -> DataFrame:
     """Student rows from text members inside ZIP archives: arquivo is the member path,
     nu_linha the line number (the header is line 1), other columns as written with numeric
-    codes typed. Rows are spread over the cluster after each member is read."""
-    bound = read_archive_columns(spark, archives, columns, member_glob, sep=";")
+    codes typed. Rows are spread over the cluster after each member is read. With ``skip``, a
+    table of ``archive_id``, those archives are left out and each row names its own."""
+    bound = read_archive_columns(spark, archives, columns, member_glob, sep=";",
+                                 keep=["archive", "member", "line_number"], skip=skip)
     typed = bound.select(
         F.col("member").alias("arquivo"),
         F.col("line_number").alias("nu_linha"),
         *[F.col(c).try_cast(SURVEY_TYPES[c]).alias(c) if c in SURVEY_TYPES else F.col(c)
           for c in columns],
+        *([] if skip is None else [F.md5("archive").alias("archive_id")]),
     )
     return R.rebalance(typed)
 
@@ -165,6 +171,34 @@ def features_from_archives(
     return publish_features(spark, features, root, connection, table, WIDE_COLUMNS)
 
 
+def load_new_archives(spark: SparkSession, archives: str | Sequence[str], root: str,
+                      connection: Mapping[str, str], table: str = "student_features_loaded",
+                      member_glob: str = "*", max_connections: int | None = 16) -> DataFrame:
+    """Add the students of archives that earlier runs with the same ``root`` did not load.
+
+    The kept rows of each archive are one partition of a zone below ``root``, which appears whole
+    or, after a stop, is written again; archives with a partition are not opened again. The mean
+    age moves with every new archive, so the warehouse table is derived anew from all loaded rows
+    and replaced. A source line found in several archives counts once. Returns the features that
+    the table has.
+    """
+    zone, features_path = join(root, "loaded"), join(root, "features")
+    schema = StructType.fromDDL(LOADED_ROWS)
+    write_zone(spark.createDataFrame([], schema), zone, ["archive_id"], mode="append")
+    loaded = read_zone(spark, zone, schema).select("archive_id").distinct()
+    columns = ["co_grupo", "tp_sexo", "nu_idade", "nt_ger", "qe_i01", "qe_i02"]
+    new = feature_filter(read_student_archives(spark, archives, member_glob, columns, loaded))
+    write_zone(new.select(*schema.names), zone, ["archive_id"], keep_others=True)
+
+    features = derive_features(read_zone(spark, zone, schema).dropDuplicates(KEY)).select(
+        *KEY, "co_grupo", "tp_sexo", F.nullif("cor", F.lit("")).alias("cor"), "estcivil",
+        "idadecent", "idade2")
+    write_zone(features, features_path)
+    published = read_zone(spark, features_path, features.schema)
+    write_table(published, connection, table, mode="overwrite", max_connections=max_connections)
+    return published
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over the student table
 
