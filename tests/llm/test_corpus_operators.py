@@ -78,6 +78,23 @@ def test_near_copies_match_brute_force(spark):
     assert {r.id: r.class_id for r in found} == dict(enumerate(label))
 
 
+@pytest.mark.parametrize("block", [1024, 4])
+def test_links_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)
+    base, chain = sentence(90, 200), sentence(91, 2200).split()
+    texts = [edited(base, [i * 4]) for i in range(45)]
+    # Each of these texts is like its neighbours only, yet all are one class.
+    texts += [" ".join(chain[i:i + 200]) for i in range(0, 2000, 10)]
+    texts += [texts[0], sentence(92), None]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(word_list, texts)]
+    found = {r.id: r.links for r in near_copies.similar_texts(table(spark, texts)).collect()}
+    for i, own in enumerate(sets):
+        linked = {texts[j] for j, other in enumerate(sets)
+                  if own and texts[j] != texts[i] and len(own & other) / len(own | other) >= 0.8}
+        assert found[i] == len(linked) + (texts.count(texts[i]) - 1)
+    assert found[1] == 44
+
+
 def test_one_of_each_class_stays(spark):
     docs = table(spark, [sentence(3), sentence(3), None, None, sentence(4)])
     docs = docs.union(docs.filter("doc_id = 0"))
