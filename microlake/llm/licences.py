@@ -3,8 +3,9 @@
 Every run of three words of a text is joined to the places where the licence templates have it.
 A match votes for a diagonal: its place in the text less its place in the template. A template
 that stands in the text unchanged fills one diagonal; with words put in or left out it fills
-several that lie close together, which are merged. Spans with enough votes are then verified
-against the words of the text.
+several that lie close together, which are merged. A changed word costs as many votes as runs hold
+it, so a span needs only the votes that the allowed changes leave. Spans with enough votes are then
+verified against the words of the text.
 """
 
 from __future__ import annotations
@@ -79,14 +80,15 @@ def find_licences(documents: DataFrame, text: str = "text",
         F.col("diagonal") - F.coalesce(F.lag("diagonal").over(near), F.lit(-DRIFT - 1)) > DRIFT)
     merged = diagonals.withColumn("span", F.sum(apart.cast("int")).over(near)).groupBy(
         "text_key", "template", "exact", "grams", "span").agg(
-        F.min("first").alias("first"),
+        F.min("first").alias("first"), F.min("diagonal").alias("low"), F.max("diagonal").alias("high"),
         F.size(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("votes"))
-    enough = F.when(F.col("exact"), 1.0).otherwise(COVERED)
-    spans = merged.filter(F.col("votes") >= enough * F.col("grams")).join(
+    changed = F.floor((F.col("grams") + GRAM - 1) * (1 - COVERED) + 1e-9)
+    enough = F.when(F.col("exact"), F.col("grams")).otherwise(F.col("grams") - GRAM * changed)
+    spans = merged.filter(F.col("votes") >= enough).join(
         F.broadcast(templates.select("template", "label", "template_words")), "template")
     found = stored(spans.groupBy("text_key").agg(F.collect_list(F.struct(
         F.col("first").cast("long").alias("first_word"), "label", "exact",
-        (F.col("votes") / F.col("grams")).alias("covered"), "template_words",
+        (F.col("votes") / F.col("grams")).alias("covered"), "template_words", "low", "high",
     )).alias("__spans")).withColumnRenamed("text_key", "__key"))
     found = small_or_shuffled(found, 16 * F.size("__spans"))
 
@@ -105,12 +107,13 @@ def _verified(spans: Column, text_words: Column) -> Column:
     def stands(span: Column) -> Column:
         expected = span["template_words"]
         here = F.slice(text_words, span["first_word"].cast("int") + 1, F.size(expected))
-        near = F.slice(text_words, span["first_word"].cast("int") + 1, F.size(expected) + DRIFT)
+        start = F.greatest(span["low"] - DRIFT, F.lit(0))
+        near = F.slice(text_words, start + 1, span["high"] + F.size(expected) + DRIFT - start)
         common = F.size(F.array_intersect(expected, near))
         return F.when(span["exact"], here == expected).otherwise(
             common >= COVERED * F.size(F.array_distinct(expected)))
 
-    return F.transform(F.filter(spans, stands), lambda s: s.dropFields("template_words"))
+    return F.transform(F.filter(spans, stands), lambda s: s.dropFields("template_words", "low", "high"))
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

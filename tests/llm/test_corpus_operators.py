@@ -204,6 +204,19 @@ def test_licence_places_match_a_plain_search(spark):
     assert [s.label for s in got[len(texts) - 1].licences] == ["gpl-3"]
 
 
+def test_statements_with_changed_words_are_found(spark):
+    texts, labels = [], []
+    for label, statement in licences.STATEMENTS:
+        count = len(statement.split())
+        for places in [[p] for p in range(count)] + [[3, count - 4], [2, 6]]:
+            texts.append(f"before it {edited(statement, places)} and after")
+            labels.append(label)
+    texts.append("You may not use this software except in compliance with the License")
+    texts.append("this work is licensed under other terms than the gnu tools")
+    got = licences.find_licences(table(spark, texts)).orderBy("doc_id").collect()
+    assert [[s.label for s in r.licences] for r in got] == [[x] for x in [*labels, "apache-2"]] + [[]]
+
+
 def test_languages_of_small_and_odd_texts(spark):
     filters = fit_languages({
         "en": ["the weather is nice today and the birds are singing in the old tree " * 3] * 2,
