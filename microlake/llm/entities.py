@@ -7,10 +7,16 @@ from collections.abc import Iterator
 from hashlib import blake2b
 from typing import NamedTuple
 
-_UPPER, _LOWER = "A-ZÀ-ÖØ-ÞΑ-ΩА-ЯЁ", "a-zß-öø-ÿά-ώа-яё"
+_EXTENDED = [chr(c) for c in range(0x100, 0x250)]
+_UPPER = "A-ZÀ-ÖØ-ÞΑ-ΩА-ЯЁ" + "".join(c for c in _EXTENDED if c.isupper())
+_LOWER = "a-zß-öø-ÿά-ώа-яё" + "".join(c for c in _EXTENDED if c.islower())
 _FEMALE = "Mrs|Ms|Miss|Madam|Frau|Señora|Sra|Madame|Mme|Госпожа|Κυρία"
 _MALE = "Mr|Sir|Herr|Señor|Sr|Monsieur|Господин|Κύριος"
-_NAME = f"[{_UPPER}][{_LOWER}]+"
+# Capitals and apostrophes can stand inside a name, as in McDonald and O'Brien, but not the 's after it.
+_NAME = f"[{_UPPER}](?:['’]?[{_UPPER}])*[{_LOWER}](?:['’]?[{_UPPER}]|[{_LOWER}])*"
+_PART = rf"(?:[{_UPPER}](?:\. ?| )){{0,3}}{_NAME}"
+_NAME_OR_INITIAL = re.compile(f"{_NAME}|[{_UPPER}]")
+_MENTION = re.compile(rf"(?<!\w)(?:{_NAME}|[{_UPPER}](?:[{_UPPER}]|['’](?=[{_UPPER}]{{2}}))+)(?!\w)")
 
 PATTERN = re.compile("|".join([
     r"(?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})",
@@ -22,7 +28,7 @@ PATTERN = re.compile("|".join([
     r"(?P<access>(?<![A-Za-z0-9])(?:AKIA|ASIA)[0-9A-Z]{16}(?![A-Za-z0-9]))",
     r"(?P<named>(?i:password|passwd|secret|token|api_?key)\s{0,2}[=:]\s{0,2}[\"']?)"
     r"(?P<secret>[A-Za-z0-9+/_.-]{6,})",
-    rf"(?P<title>\b(?:(?P<female>{_FEMALE})|{_MALE})\b\.?\s)(?P<name>{_NAME}(?:[ -]{_NAME}){{0,2}})",
+    rf"(?P<title>\b(?:(?P<female>{_FEMALE})|{_MALE})\b\.?\s)(?P<name>{_PART}(?:[ -]{_PART}){{0,2}})",
 ]))
 
 # Every entity needs one of these. Looking for them is much faster than trying the pattern at each
@@ -46,15 +52,37 @@ class Entity(NamedTuple):
 
 
 def find_entities(text: str | None) -> Iterator[Entity]:
-    """All entities of a text in order. Each word of a name is an entity, so that later mentions by
-    surname alone refer to the same person."""
+    """All entities of a text in order. Each word of a name is an entity, and so is every other
+    mention of it in the text, so that a surname alone refers to the same person."""
     if not text or not any(sign in text for sign in _SIGNS):
         return
+    found = list(_marked_entities(text))
+    kinds = {e.value: e.kind for e in reversed(found)
+             if e.kind.endswith(" name") and e.end - e.start > 1}
+    if not kinds:
+        yield from found
+        return
+    mentions = [Entity(m.start(), m.end(), "", m[0].lower()) for m in _MENTION.finditer(text)
+                if m[0].lower() in kinds]
+    end = 0
+    # Of two at one place, the marked entity comes first; a mention inside another entity is part of it.
+    for e in sorted([*found, *mentions], key=lambda e: (e.start, not e.kind)):
+        if e.kind:
+            if e.value in kinds and e.kind.endswith(" name"):
+                kinds[e.value] = e.kind
+            yield e
+        elif e.start >= end:
+            yield e._replace(kind=kinds[e.value])
+        end = max(end, e.end)
+
+
+def _marked_entities(text: str) -> Iterator[Entity]:
+    """The entities that their form or a title before them gives away."""
     for found in PATTERN.finditer(text):
         kind = found.lastgroup
         if kind == "name":
             gender = "female" if found["female"] else "male"
-            for word in re.finditer(_NAME, found["name"]):
+            for word in _NAME_OR_INITIAL.finditer(found["name"]):
                 start = found.start("name") + word.start()
                 script = ("cyrillic" if word[0][0] >= "Ѐ" else
                           "greek" if word[0][0] >= "Ͱ" else "latin")
@@ -137,7 +165,9 @@ def in_form(replacement: str, original: str, kind: str) -> str:
         digits = iter(replacement)
         return "".join(next(digits) if c.isdigit() else c for c in original)
     if kind.endswith(" name"):
-        return replacement.capitalize()
+        if len(original) == 1:
+            return replacement[0].upper()
+        return replacement.upper() if original.isupper() else replacement.capitalize()
     if kind == "email" and original.isupper():
         return replacement.upper()
     return replacement

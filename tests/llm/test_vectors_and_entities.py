@@ -65,6 +65,18 @@ def test_surrogates_keep_kind_form_and_reference(spark):
     assert passes_luhn(card.value) and new[card.start:card.end].count(" ") == 3
 
 
+def test_every_mention_of_a_name_is_replaced(spark):
+    text = ("Smith came. Mrs Anna Smith left. Smith's car, SMITH said. Mr J. Smithson, Mr O'Brien's "
+            "and Mr McDonald met Mr Kovač; O'Brien, McDonald and Smithsonian stay@smith.example.org")
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    new = surrogates.replace_entities(docs, b"key").first().text
+    for name in ("Smith ", "Smith'", "SMITH", "Anna", "Smithson,", "Brien", "Donald", "Mc", "Kova", "č"):
+        assert name not in new
+    words = new.replace("'s", "").split()
+    assert words[0] == words[4].strip(".") == words[6] == words[8].capitalize()
+    assert "Smithsonian" in new
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # With 90 of 253 private addresses in use, first draws hit each other and real ones.
     rows = [("address", f"192.168.0.{i}") for i in range(90)]
