@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from microlake.llm.texts import stored, unit_draw
+from microlake.llm.texts import small_or_shuffled, stored, unit_draw
 from microlake.sources.tables import read_table
 
 SHARDS = 8
@@ -66,7 +66,7 @@ def shard_of(key: Column, tree: Tree, path: str = "") -> Column:
     return choice
 
 
-def number_rows(rows: DataFrame, group: str, order: list[str], column: str) -> DataFrame:
+def number_rows(rows: DataFrame, group: str, order: list[str | Column], column: str) -> DataFrame:
     """Number the rows of each ``group`` from 0 without gaps, in ``order``, into ``column``.
 
     Rows are dealt out by range over group and order together, so that a group of any size
@@ -83,8 +83,9 @@ def number_rows(rows: DataFrame, group: str, order: list[str], column: str) -> D
     )
     starts = blocks.select("__block", (
         F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("__shift"))
-    joined = placed.join(F.broadcast(starts), "__block")
-    return joined.select(*rows.columns, (F.col("__at") + F.col("__shift")).alias(column))
+    joined = placed.join(small_or_shuffled(stored(starts)), "__block")
+    number = (F.col("__at") + F.col("__shift")).alias(column)
+    return joined.select(*[F.col(f"`{c}`") for c in rows.columns], number)
 
 
 def place_documents(documents: DataFrame, tree: Tree, key: str = "doc_id") -> DataFrame:
