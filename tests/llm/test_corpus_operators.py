@@ -78,21 +78,68 @@ def test_near_copies_match_brute_force(spark):
     assert {r.id: r.class_id for r in found} == dict(enumerate(label))
 
 
+def classes(sets, texts):
+    """The smallest text number that each text is linked with, directly or not."""
+    label = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if texts[a] == texts[b] or sets[a] and sets[b] and jaccard(sets[a], sets[b]) >= 0.8:
+            low, high = sorted((label[a], label[b]))
+            label = [low if x == high else x for x in label]
+    return label
+
+
+def jaccard(a, b):
+    return len(a & b) / max(len(a | b), 1)
+
+
 @pytest.mark.parametrize("block", [1024, 4])
-def test_links_match_brute_force(spark, monkeypatch, block):
+def test_large_classes_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)
+    monkeypatch.setattr(near_copies, "PART_TEXTS", block)
     base, chain = sentence(90, 200), sentence(91, 2200).split()
     texts = [edited(base, [i * 4]) for i in range(45)]
     # Each of these texts is like its neighbours only, yet all are one class.
     texts += [" ".join(chain[i:i + 200]) for i in range(0, 2000, 10)]
-    texts += [texts[0], sentence(92), None]
+    # These are alike, but most of them not enough to be linked.
+    other = sentence(93, 150)
+    texts += [edited(other, range(i % 7, 150, 40 - i % 11)) for i in range(60)]
+    texts += [texts[0], sentence(92)]
     sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(word_list, texts)]
-    found = {r.id: r.links for r in near_copies.similar_texts(table(spark, texts)).collect()}
-    for i, own in enumerate(sets):
-        linked = {texts[j] for j, other in enumerate(sets)
-                  if own and texts[j] != texts[i] and len(own & other) / len(own | other) >= 0.8}
-        assert found[i] == len(linked) + (texts.count(texts[i]) - 1)
-    assert found[1] == 44
+    label = classes(sets, texts)
+    assert len(set(label[245:305])) > 5
+    found = near_copies.similar_texts(table(spark, texts)).collect()
+    assert {r.id: r.class_id for r in found} == dict(enumerate(label))
+    for r in found:
+        assert r.similarity == pytest.approx(jaccard(sets[r.id], sets[r.class_id]))
+
+
+def test_work_grows_with_a_group_not_with_its_pairs(spark, monkeypatch):
+    rows = []
+
+    def counting(stored):
+        def store(frame):
+            kept = stored(frame)
+            rows.append(kept.count())
+            return kept
+        return store
+
+    monkeypatch.setattr(near_copies, "stored", counting(near_copies.stored))
+    base, written = sentence(94, 120), []
+    for size in (400, 800):
+        rows.clear()
+        texts = [edited(base, {i % 60, 60 + i // 5 % 60, i * 7 % 120, i * 13 % 120})
+                 for i in range(size)]
+        near_copies.similar_texts(table(spark, texts)).collect()
+        written.append(sum(rows))
+    assert written[1] < 2.3 * written[0], written
+
+
+def test_one_document_stays_where_ids_are_missing_or_repeated(spark):
+    rows = [(None, sentence(95)), (None, sentence(95)), (None, edited(sentence(95), [59])),
+            (5, sentence(96)), (5, edited(sentence(96), [0])), (5, sentence(96)), (None, sentence(96))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_copies.keep_one_of_each(docs, near_copies.similar_texts(docs)).collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["5", "None"]
 
 
 def test_one_of_each_class_stays(spark):
