@@ -15,6 +15,19 @@ _MALE = "Mr|Sir|Herr|Señor|Sr|Monsieur|Господин|Κύριος"
 # Capitals and apostrophes can stand inside a name, as in McDonald and O'Brien, but not the 's after it.
 _NAME = f"[{_UPPER}](?:['’]?[{_UPPER}])*[{_LOWER}](?:['’]?[{_UPPER}]|[{_LOWER}])*"
 _PART = rf"(?:[{_UPPER}](?:\. ?| )){{0,3}}{_NAME}"
+# Common given names. With a capitalised word after them they are a name without any title.
+_GIVEN_FEMALE = (
+    "Alice|Amanda|Amelia|Ana|Andrea|Angela|Anna|Anne|Barbara|Camila|Carla|Carmen|Caroline|Catherine|"
+    "Charlotte|Chloe|Christine|Clara|Claudia|Daniela|Deborah|Diana|Elena|Elizabeth|Emily|Emma|Eva|Fatima|"
+    "Fernanda|Gabriela|Hannah|Helen|Ingrid|Isabella|Jane|Jennifer|Jessica|Joana|Julia|Karen|Katharina|"
+    "Laura|Linda|Lisa|Lucia|Maria|Marie|Mary|Michelle|Monika|Nancy|Nicole|Olga|Olivia|Patricia|Paula|"
+    "Rachel|Rebecca|Sandra|Sarah|Sofia|Sophie|Susan|Teresa|Ursula|Valentina|Veronica|Victoria|Yasmin")
+_GIVEN_MALE = (
+    "Adam|Ahmed|Alexander|Andrew|Anthony|Antonio|Ben|Benjamin|Bernd|Brian|Carlos|Charles|Christian|"
+    "Christopher|Daniel|David|Diego|Edward|Eric|Felipe|Fernando|Francisco|Frank|Gabriel|George|Hans|Henry|"
+    "Ivan|Jack|Jacob|James|Jean|Jeffrey|Joao|João|John|Jonathan|Jorge|Jose|José|Joseph|Juan|Klaus|Lars|"
+    "Lucas|Luis|Manuel|Marco|Mario|Martin|Matthew|Michael|Miguel|Mohammed|Nicholas|Oliver|Patrick|Paul|"
+    "Pedro|Peter|Philip|Pierre|Rafael|Richard|Robert|Samuel|Stefan|Steven|Thomas|Timothy|William|Wolfgang")
 _NAME_OR_INITIAL = re.compile(f"{_NAME}|[{_UPPER}]")
 _MENTION = re.compile(rf"(?<!\w)(?:{_NAME}|[{_UPPER}](?:[{_UPPER}]|['’](?=[{_UPPER}]{{2}}))+)(?!\w)")
 
@@ -27,13 +40,21 @@ PATTERN = re.compile("|".join([
     r"|(?<!\d)(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\d))",
     r"(?P<access>(?<![A-Za-z0-9])(?:AKIA|ASIA)[0-9A-Z]{16}(?![A-Za-z0-9]))",
     r"(?P<named>(?i:password|passwd|secret|token|api_?key)\s{0,2}[=:]\s{0,2}[\"']?)"
-    r"(?P<secret>[A-Za-z0-9+/_.-]{6,})",
+    r"(?P<secret>(?=[+/_.-]*[A-Za-z0-9])[A-Za-z0-9+/_.-]{6,})",
     rf"(?P<title>\b(?:(?P<female>{_FEMALE})|{_MALE})\b\.?\s)(?P<name>{_PART}(?:[ -]{_PART}){{0,2}})",
+    # Places are named after saints.
+    r"(?<!San )(?<!São )(?<!Santa )(?<!Saint )(?<!St )(?<!St\. )"
+    rf"(?P<given>\b(?:(?P<given_female>{_GIVEN_FEMALE})|{_GIVEN_MALE})(?: [{_UPPER}]\.)? {_PART}(?:-{_NAME})?)",
 ]))
 
 # Every entity needs one of these. Looking for them is much faster than trying the pattern at each
 # place of a text that has none.
 _SIGNS = (*"0123456789@=:", "AKIA", "ASIA", *_FEMALE.split("|"), *_MALE.split("|"))
+_GIVEN = set(f"{_GIVEN_FEMALE}|{_GIVEN_MALE}".split("|"))
+_BEFORE_CAPITAL = re.compile(rf"([{_UPPER}][{_LOWER}]+) (?=[{_UPPER}])")
+
+# So many surrogates of a value's own form are tried.
+SAME_FORM = 4
 
 _SYLLABLES = {
     "latin": ("bdfgklmnprstvz", "aeiou", "a", "o"),
@@ -54,7 +75,8 @@ class Entity(NamedTuple):
 def find_entities(text: str | None) -> Iterator[Entity]:
     """All entities of a text in order. Each word of a name is an entity, and so is every other
     mention of it in the text, so that a surname alone refers to the same person."""
-    if not text or not any(sign in text for sign in _SIGNS):
+    if not text or not any(sign in text for sign in _SIGNS) and _GIVEN.isdisjoint(
+            _BEFORE_CAPITAL.findall(text)):
         return
     found = list(_marked_entities(text))
     kinds = {e.value: e.kind for e in reversed(found)
@@ -80,10 +102,10 @@ def _marked_entities(text: str) -> Iterator[Entity]:
     """The entities that their form or a title before them gives away."""
     for found in PATTERN.finditer(text):
         kind = found.lastgroup
-        if kind == "name":
-            gender = "female" if found["female"] else "male"
-            for word in _NAME_OR_INITIAL.finditer(found["name"]):
-                start = found.start("name") + word.start()
+        if kind in ("name", "given"):
+            gender = "female" if found["female"] or found["given_female"] else "male"
+            for word in _NAME_OR_INITIAL.finditer(found[kind]):
+                start = found.start(kind) + word.start()
                 script = ("cyrillic" if word[0][0] >= "Ѐ" else
                           "greek" if word[0][0] >= "Ͱ" else "latin")
                 yield Entity(start, start + len(word[0]), f"{gender} {script} name",
@@ -130,14 +152,19 @@ def passes_luhn(digits: str) -> bool:
 
 
 def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
-    """A stand-in for an entity value, of the same kind: the same for the same key and attempt."""
+    """A stand-in for an entity value, of the same kind: the same for the same key and attempt.
+
+    There may be more values of a form than other values it allows. After ``SAME_FORM`` attempts
+    surrogates are therefore drawn from any network, or get longer with each attempt.
+    """
     draws = _draws(key, kind, value, attempt)
+    more = max(attempt - SAME_FORM + 1, 0)
     if kind == "email":
         name, _, domain = value.partition("@")
         host = next(_draws(key, "domain", domain, 0))
-        return f"{_like(name, draws)}@host{host}.example.com"
+        return f"{_like(name + 'x' * more, draws)}@host{host}.example.com"
     if kind == "address":
-        network = next((n for n in ("10.", "192.168.", "127.") if value.startswith(n)), "")
+        network = next((n for n in ("10.", "192.168.", "127.") if value.startswith(n) and not more), "")
         rest = 4 - network.count(".")
         return network + ".".join(str(1 + next(draws) % 223) for _ in range(rest))
     if kind == "card":
@@ -146,24 +173,24 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
         return body + fits[next(draws) % len(fits)]
     if kind == "phone":
         kept = max(len(value) - 10, 0)
-        return value[:kept] + str(2 + next(draws) % 8) + _like(value[kept + 1:], draws)
+        return value[:kept] + str(2 + next(draws) % 8) + _like(value[kept + 1:] + "0" * more, draws)
     if kind == "access":
         return value[:4] + _like(value[4:], draws)
     if kind.endswith(" name"):
         gender, script, _ = kind.split()
         consonants, vowels, female, male = _SYLLABLES[script]
-        body = "".join(part[next(draws) % len(part)] for _ in range(3)
+        body = "".join(part[next(draws) % len(part)] for _ in range(3 + more)
                        for part in (consonants, vowels))
         return body + consonants[next(draws) % len(consonants)] + (
             female if gender == "female" else male)
-    return _like(value, draws)
+    return _like(value + "x" * more, draws)
 
 
 def in_form(replacement: str, original: str, kind: str) -> str:
     """``replacement`` written as ``original`` was: its digits spaced alike, its case kept."""
     if kind in ("card", "phone"):
         digits = iter(replacement)
-        return "".join(next(digits) if c.isdigit() else c for c in original)
+        return "".join([*(next(digits) if c.isdigit() else c for c in original), *digits])
     if kind.endswith(" name"):
         if len(original) == 1:
             return replacement[0].upper()

@@ -1,8 +1,8 @@
 """Tell languages apart with a bit-sliced Bloom filter of letter runs.
 
 Every language has a Bloom filter of the letter runs typical for it. The filters are sliced: one
-table holds, for each position, a mask of the languages whose filter has that bit set. Three
-lookups then give all languages that contain a run, as a mask. The masks of a text are counted by
+table holds, for each position, a mask of the languages whose filter has that bit set, in as many
+numbers as there are languages for. Three lookups then give all languages that contain a run, as a mask. The masks of a text are counted by
 language, and the counts are corrected for the filters' false positives. The highest count wins.
 """
 
@@ -25,6 +25,8 @@ from microlake.sources.tables import read_table
 # Labelled texts of each language that are read to the driver, at most about this many.
 SAMPLE_PER_LANGUAGE = 800
 RUN_BYTES = 5
+# A run with fewer letters says nothing about a language.
+LEAST_LETTERS = 3
 FILTER_BITS = 20
 LOOKUPS = 3
 BLOCK = 1 << 18
@@ -48,7 +50,7 @@ _LETTERS = _letters()
 def letter_runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of RUN_BYTES bytes, as numbers, in blocks of bounded size: the first text of the block,
     the runs, and where each text's runs start. A long text is spread over several blocks. Runs
-    that are gaps for the most part are 0."""
+    with fewer than LEAST_LETTERS letters are 0."""
     data, offsets = text_bytes(column)
     for start in range(0, len(data), BLOCK):
         end = min(start + BLOCK, len(data) - RUN_BYTES + 1)
@@ -58,6 +60,8 @@ def letter_runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         runs = np.zeros(end - start, np.uint64)
         for step in range(RUN_BYTES):
             runs = (runs << np.uint64(8)) | values[step:step + len(runs)]
+        gaps = np.concatenate([[0], np.cumsum(values == 32)])
+        runs[gaps[RUN_BYTES:] - gaps[:-RUN_BYTES] > RUN_BYTES - LEAST_LETTERS] = 0
         first = int(np.searchsorted(offsets, start, "right")) - 1
         last = int(np.searchsorted(offsets, end, "left"))
         cuts = offsets[first:last + 1]
@@ -69,14 +73,14 @@ def letter_runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``slices`` has a mask of languages for each filter position."""
+    """``slices`` has a mask of languages for each filter position, in one or more columns."""
 
     languages: tuple[str, ...]
     slices: np.ndarray
     false_rates: np.ndarray
 
     def masks(self, runs: np.ndarray) -> np.ndarray:
-        """For each run, the languages whose filter contains it."""
+        """For each run, the languages whose filter contains it, as a row of masks."""
         mixed = scramble(runs)
         found = None
         for lookup in range(LOOKUPS):
@@ -98,21 +102,20 @@ class LanguageFilters:
                 return np.diff(np.concatenate([[0], np.cumsum(hits)])[cuts])
 
             total[texts] += per_text(runs != 0)
-            for bit in range(len(self.languages)):
-                counts[texts, bit] += per_text((masks >> masks.dtype.type(bit)) & 1)
+            for number in range(len(self.languages)):
+                column, bit = divmod(number, 8 * masks.itemsize)
+                counts[texts, number] += per_text((masks[:, column] >> masks.dtype.type(bit)) & 1)
         found = (counts - total[:, None] * self.false_rates) / (1 - self.false_rates)
         return np.clip(found / np.maximum(total, 1)[:, None], 0, 1)
 
 
 def fit_languages(texts: Mapping[str, Sequence[str]]) -> LanguageFilters:
-    """Build the filters from sample texts of each language, at most 64.
+    """Build the filters from sample texts of each language, however many there are.
 
     A run belongs to a language if it occurs there more than once and at least a third as often,
     for the amount of text, as in any other language.
     """
     languages = tuple(sorted(texts, key=lambda name: (-len(texts[name]), name)))
-    if len(languages) > 64:
-        raise ValueError("at most 64 languages")
     rates: dict[str, Counter] = {}
     for name in languages:
         seen: list[np.ndarray] = []
@@ -127,16 +130,19 @@ def fit_languages(texts: Mapping[str, Sequence[str]]) -> LanguageFilters:
     for own in rates.values():
         for run, rate in own.items():
             highest[run] = max(highest.get(run, 0.0), rate)
-    kind = next(m for m in _MASKS if np.iinfo(m).bits >= len(languages))
-    slices = np.zeros(1 << FILTER_BITS, kind)
-    for bit, name in enumerate(languages):
+    kind = next((m for m in _MASKS if np.iinfo(m).bits >= len(languages)), np.uint64)
+    bits = np.iinfo(kind).bits
+    slices = np.zeros((1 << FILTER_BITS, max(-(-len(languages) // bits), 1)), kind)
+    filled = np.zeros(len(languages))
+    for number, name in enumerate(languages):
+        column, bit = divmod(number, bits)
         typical = np.array([run for run, rate in rates[name].items() if 3 * rate >= highest[run]],
                            np.uint64)
         mixed = scramble(typical)
         for lookup in range(LOOKUPS):
             at = (mixed >> np.uint64(lookup * FILTER_BITS)) & np.uint64((1 << FILTER_BITS) - 1)
-            slices[at.astype(np.int64)] |= kind(1 << bit)
-    filled = np.array([((slices >> kind(bit)) & 1).mean() for bit in range(len(languages))])
+            slices[at.astype(np.int64), column] |= kind(1 << bit)
+        filled[number] = ((slices[:, column] >> kind(bit)) & 1).mean()
     return LanguageFilters(languages, slices, filled**LOOKUPS)
 
 
@@ -155,8 +161,8 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters,
                        text: str = "text") -> DataFrame:
     """``documents`` with ``lang_pred`` and ``score``, which replace columns of those names.
 
-    ``score`` is the share of the text's letter runs that the language contains, from 0 to 1. Ties
-    go to the language with more samples. A text that is NULL or has no letter is ``und`` with
+    ``score`` is the share of the text's letter runs that the language contains, from 0 to 1. Runs
+    with fewer than LEAST_LETTERS letters don't count. Ties go to the language with more samples. A text that is NULL or has no letter is ``und`` with
     score 0, and so is every text if no language was learned. The whole text counts.
     """
     shared = documents.sparkSession.sparkContext.broadcast(filters)

@@ -30,37 +30,79 @@ PHRASES = [
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 ]
-# Longer statements may have a few words changed.
+# Statements of public licences. A few words of them may be changed, but not those that tell the licence
+# from its relatives, which come third.
 STATEMENTS = [
-    ("gpl-3", "this work is licensed under the gnu general public license version 3"),
+    ("gpl-2", "this work is licensed under the gnu general public license version 2",
+     "gnu general public license version 2"),
+    ("gpl-3", "this work is licensed under the gnu general public license version 3",
+     "gnu general public license version 3"),
+    ("lgpl-2", "this work is licensed under the gnu lesser general public license version 2",
+     "gnu lesser general public license version 2"),
+    ("lgpl-3", "this work is licensed under the gnu lesser general public license version 3",
+     "gnu lesser general public license version 3"),
+    ("agpl-3", "this work is licensed under the gnu affero general public license version 3",
+     "gnu affero general public license version 3"),
+    ("gpl-2", "it under the terms of the gnu general public license as published by the free software "
+              "foundation either version 2 of the license or at your option any later version",
+     "either version 2 of the license"),
+    ("gpl-3", "it under the terms of the gnu general public license as published by the free software "
+              "foundation either version 3 of the license or at your option any later version",
+     "either version 3 of the license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this "
             "software and associated documentation files to deal in the software without "
-            "restriction"),
-    ("apache-2", "you may not use this file except in compliance with the license"),
+            "restriction", ""),
+    # The whole text of the licence.
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software "
+            "and associated documentation files the software to deal in the software without restriction "
+            "including without limitation the rights to use copy modify merge publish distribute "
+            "sublicense and or sell copies of the software and to permit persons to whom the software is "
+            "furnished to do so subject to the following conditions the above copyright notice and this "
+            "permission notice shall be included in all copies or substantial portions of the software the "
+            "software is provided as is without warranty of any kind express or implied including but not "
+            "limited to the warranties of merchantability fitness for a particular purpose and "
+            "noninfringement in no event shall the authors or copyright holders be liable for any claim "
+            "damages or other liability whether in an action of contract tort or otherwise arising from "
+            "out of or in connection with the software or the use or other dealings in the software", ""),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without "
+            "fee is hereby granted provided that the above copyright notice and this permission notice "
+            "appear in all copies", ""),
+    ("apache-2", "you may not use this file except in compliance with the license", ""),
     ("bsd", "redistribution and use in source and binary forms with or without modification are "
-            "permitted provided that the following conditions are met"),
+            "permitted provided that the following conditions are met", ""),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0",
+     "mozilla public license v 2"),
+    ("cc-by-4", "this work is licensed under a creative commons attribution 4 0 international license",
+     "creative commons attribution 4"),
+    ("cc-by-sa-4", "this work is licensed under a creative commons attribution sharealike 4 0 "
+                   "international license", "creative commons attribution sharealike 4"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", ""),
 ]
 
 
 def _templates(spark: SparkSession, phrases: Sequence[tuple[str, str]],
-               statements: Sequence[tuple[str, str]]) -> DataFrame:
-    listed = [(i, label, re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower()), exact)
-              for i, (label, text, exact) in enumerate(
-                  [(*p, True) for p in phrases] + [(*s, False) for s in statements])]
+               statements: Sequence[tuple[str, str, str]]) -> DataFrame:
+    def cut(text: str) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+
+    listed = [(i, label, cut(text), " ".join(["", *cut(fixed), ""]), exact)
+              for i, (label, text, fixed, exact) in enumerate(
+                  [(*p, "", True) for p in phrases] + [(*s, False) for s in statements])]
     if any(len(t[2]) < GRAM for t in listed):
         raise ValueError(f"a licence template needs at least {GRAM} words")
     return spark.createDataFrame(
-        listed, "template int, label string, template_words array<string>, exact boolean")
+        listed, "template int, label string, template_words array<string>, fixed string, exact boolean")
 
 
 def find_licences(documents: DataFrame, text: str = "text",
                   phrases: Sequence[tuple[str, str]] = PHRASES,
-                  statements: Sequence[tuple[str, str]] = STATEMENTS) -> DataFrame:
+                  statements: Sequence[tuple[str, str, str]] = STATEMENTS) -> DataFrame:
     """``documents`` with ``n_words`` and ``licences``, which replace columns of those names.
 
     ``licences`` holds a struct for each place found: ``first_word`` (from 0), ``label``,
     ``exact`` (a phrase, word for word) and ``covered``, the share of the template's word runs
-    that stand there in order. NULL and empty texts have no words and no licences.
+    that stand there in order. ``phrases`` are labels and texts that must stand there word for word.
+    ``statements`` may have a fifth of their words changed, but not their third part. NULL and empty texts have no words and no licences.
     """
     templates = _templates(documents.sparkSession, phrases, statements)
     grams = templates.select(
@@ -85,10 +127,10 @@ def find_licences(documents: DataFrame, text: str = "text",
     changed = F.floor((F.col("grams") + GRAM - 1) * (1 - COVERED) + 1e-9)
     enough = F.when(F.col("exact"), F.col("grams")).otherwise(F.col("grams") - GRAM * changed)
     spans = merged.filter(F.col("votes") >= enough).join(
-        F.broadcast(templates.select("template", "label", "template_words")), "template")
+        F.broadcast(templates.select("template", "label", "template_words", "fixed")), "template")
     found = stored(spans.groupBy("text_key").agg(F.collect_list(F.struct(
         F.col("first").cast("long").alias("first_word"), "label", "exact",
-        (F.col("votes") / F.col("grams")).alias("covered"), "template_words", "low", "high",
+        (F.col("votes") / F.col("grams")).alias("covered"), "template_words", "fixed", "low", "high",
     )).alias("__spans")).withColumnRenamed("text_key", "__key"))
     found = small_or_shuffled(found, 16 * F.size("__spans"))
 
@@ -110,10 +152,12 @@ def _verified(spans: Column, text_words: Column) -> Column:
         start = F.greatest(span["low"] - DRIFT, F.lit(0))
         near = F.slice(text_words, start + 1, span["high"] + F.size(expected) + DRIFT - start)
         common = F.size(F.array_intersect(expected, near))
+        named = F.concat(F.lit(" "), F.array_join(near, " "), F.lit(" ")).contains(span["fixed"])
         return F.when(span["exact"], here == expected).otherwise(
-            common >= COVERED * F.size(F.array_distinct(expected)))
+            named & (common >= COVERED * F.size(F.array_distinct(expected))))
 
-    return F.transform(F.filter(spans, stands), lambda s: s.dropFields("template_words", "low", "high"))
+    return F.transform(F.filter(spans, stands), lambda s: s.dropFields(
+        "template_words", "fixed", "low", "high"))
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ occurs. Those that fail get another draw.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator
 
 import pandas as pd
@@ -99,6 +100,7 @@ def replace_entities(documents: DataFrame, key: bytes, text: str = "text") -> Da
 
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with personal data and secrets replaced. The key is taken from the setting
-    ``spark.microlake.surrogates.key``; keep it secret, or surrogates can be traced back."""
-    key = spark.conf.get(KEY_SETTING, "microlake").encode()
+    ``spark.microlake.surrogates.key``; keep it secret, or surrogates can be traced back. Without it,
+    each run draws a key of its own, and its surrogates can't be repeated."""
+    key = (spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)).encode()
     return replace_entities(read_table(spark, tables_dir, "documents"), key)

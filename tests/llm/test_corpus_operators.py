@@ -253,15 +253,74 @@ def test_licence_places_match_a_plain_search(spark):
 
 def test_statements_with_changed_words_are_found(spark):
     texts, labels = [], []
-    for label, statement in licences.STATEMENTS:
+    for label, statement, fixed in licences.STATEMENTS:
         count = len(statement.split())
         for places in [[p] for p in range(count)] + [[3, count - 4], [2, 6]]:
-            texts.append(f"before it {edited(statement, places)} and after")
-            labels.append(label)
+            changed = edited(statement, places)
+            texts.append(f"before it {changed} and after")
+            labels.append({label} if fixed in changed else set())
     texts.append("You may not use this software except in compliance with the License")
     texts.append("this work is licensed under other terms than the gnu tools")
     got = licences.find_licences(table(spark, texts)).orderBy("doc_id").collect()
-    assert [[s.label for s in r.licences] for r in got] == [[x] for x in [*labels, "apache-2"]] + [[]]
+    assert [{s.label for s in r.licences} for r in got] == [*labels, {"apache-2"}, set()]
+
+
+def test_relatives_of_a_licence_are_told_apart(spark):
+    texts = {f"This work is licensed under the GNU {name}General Public License, version {version}.": label
+             for name, version, label in [("", 2, "gpl-2"), ("", 3, "gpl-3"), ("Lesser ", 2, "lgpl-2"),
+                                          ("Lesser ", 3, "lgpl-3"), ("Affero ", 3, "agpl-3"), ("", 7, None)]}
+    got = licences.find_licences(table(spark, list(texts))).orderBy("doc_id").collect()
+    assert [[s.label for s in r.licences] for r in got] == [[x] if x else [] for x in texts.values()]
+
+
+def test_empty_tables_and_clashing_names(spark):
+    rows = spark.createDataFrame([(1, "under the MIT license", 7, 8, 9)],
+                                 "doc_id long, text string, n_words int, licences int, removed_lines int")
+    found = licences.find_licences(rows).first()
+    assert found.n_words == 4 and found.licences[0].label == "mit" and found.removed_lines == 9
+    rows = rows.withColumn("source", F.lit("a"))
+    assert boilerplate.remove_shared_lines(rows).first().removed_lines == 0
+    empty = table(spark, [])
+    items = spark.createDataFrame([(1, "one two")], "item_id long, text string")
+    assert licences.find_licences(empty).count() == 0
+    assert boilerplate.remove_shared_lines(empty).count() == 0
+    assert near_copies.similar_texts(empty).count() == 0
+    assert contamination.find_items(empty, items).count() == 0
+    assert contamination.find_items(table(spark, ODD), items.limit(0)).count() == 0
+    assert mixing.mix(empty, mixing.source_rates(empty)).count() == 0
+    assert identify_languages(empty, fit_languages({"en": ["some words"]})).count() == 0
+
+
+def test_short_items_are_found_where_their_words_stand_in_a_row(spark):
+    items = ["yes", "one two", "two one", "a b c", "A, b; c d!", "five words are not short", None, "?"]
+    table_of = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = ["well YES", "one-two three", "a b c d", "x a b", "five words are not short", "yesterday", None]
+    got = {(texts[r.doc_id], r.item) for r in contamination.find_items(
+        table(spark, texts), table_of).join(table(spark, texts).select(
+            "doc_id", contamination.text_key(F.col("text")).alias("text_key")), "text_key").collect()}
+    want = set()
+    for text in texts:
+        have = f" {' '.join(word_list(text))} "
+        want |= {(text, i) for i, item in enumerate(items)
+                 if word_list(item) and f" {' '.join(word_list(item))} " in have}
+    assert got == want
+
+
+def test_a_hundred_languages_are_told_apart(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    own = {f"l{i:03}": [" ".join(letters[(i * 7 + j * j) % 26] + letters[(i + j * 3) % 26] +
+                                 letters[(i * j + 5) % 26] * 2 + letters[i % 26] + letters[i // 26]
+                                 for j in range(60))] * 3 for i in range(100)}
+    filters = fit_languages(own)
+    found = identify_languages(table(spark, [t[0] for t in own.values()]), filters)
+    assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == sorted(own)
+
+
+def test_numbers_are_no_evidence_of_a_language(spark):
+    filters = fit_languages({"en": ["page 1 2 3 4 5 of 10 11 12 13 is the one " * 5] * 3})
+    texts = [" ".join(map(str, range(1, 20))) + " a", "this is the one"]
+    got = identify_languages(table(spark, texts), filters).orderBy("doc_id").collect()
+    assert got[0].score == 0 and got[1].score > 0.5
 
 
 def test_languages_of_small_and_odd_texts(spark):

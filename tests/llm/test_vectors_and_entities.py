@@ -3,6 +3,7 @@
 All names, addresses, numbers and credentials here are made up for the tests.
 """
 
+import itertools
 import os
 
 import numpy as np
@@ -100,3 +101,26 @@ def test_held_out_accuracy(spark):
     scored = quality.document_quality(spark, tables()).join(labels, "doc_id").filter("held_out")
     right = scored.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0]
     assert right > 0.95
+
+
+# The passwords and names are made up for these tests.
+def test_blank_forms_hold_no_secret_and_names_need_no_title(spark):
+    texts = ["Password: ______ or ......, token = ------", "password=__a__b", None,
+             "Then Anna Smith wrote to João P. O'Brien; Smith left New York for San Francisco Bay.",
+             "Maria went home. Peter, Paul and Mary. Hans im Glück"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in surrogates.replace_entities(docs, b"key").orderBy("doc_id").collect()]
+    assert got[0] == texts[0] and got[2] is None and got[4] == texts[4]
+    assert "__a__b" not in got[1]
+    assert not any(name in got[3] for name in ("Anna", "Smith", "João", "Brien"))
+    assert got[3].endswith(" left New York for San Francisco Bay.")
+    assert got[3].split()[2] == got[3].split()[8]
+
+
+def test_values_that_fill_their_whole_range_get_surrogates(spark):
+    rows = [("address", f"192.168.{i}.{j}") for i in range(256) for j in range(256)]
+    rows += [("secret", "".join(d)) for d in itertools.product("0123456789", repeat=3)]
+    got = surrogates.assign_surrogates(
+        spark.createDataFrame(rows, "kind string, value string"), b"k").collect()
+    drawn = {(r.kind, r.surrogate) for r in got}
+    assert len(got) == len(drawn) == len(rows) and not drawn & set(rows)
