@@ -24,24 +24,30 @@ LEAST_KNOWN = 0.25
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those in no language that the labelled documents have."""
-    found = identify_languages(docs, learn_languages(docs))
+    """Drop documents without letters and those in no language that the labelled documents have. If
+    none is labelled, all documents with letters stay."""
+    filters = learn_languages(docs)
+    if not filters.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, filters)
     known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_KNOWN)
     return found.filter(known).select(*docs.columns)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies."""
-    return keep_one_of_each(docs, stored(similar_texts(docs, count_links=False)))
+    """Keep one document of each class of near copies: the one with the smallest id. Texts without words
+    are copies of nothing."""
+    return keep_one_of_each(docs, stored(similar_texts(docs)))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item. NULL and empty texts hold none."""
     return drop_contaminated(docs, find_items(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents so that each source's volume follows the square root of its share."""
+    """Repeat documents so that each source's volume follows the square root of its share. NULL is a
+    source of its own; equal rows get equally many copies."""
     return mix(docs, source_rates(docs)).select(*docs.columns)
 
 
