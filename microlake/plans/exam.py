@@ -8,6 +8,7 @@ same rows. Each ``exam_*`` function takes a session and the folder holding the t
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -86,8 +87,8 @@ def read_raw_exam_files(spark: SparkSession, files: str | Sequence[str],
 @dataclass
 class ExamLakeRun:
     """Outcome of one lake run: curated rows (read back from the curated zone), the count of
-    raw rows of the reported state, where the zones are, and how many lines were read and how many
-    of them were unreadable."""
+    raw rows of the reported state, where the zones and this delivery's part of the quarantine are, and
+    how many lines were read and how many of them were unreadable."""
 
     curated: DataFrame
     state_rows: int | None
@@ -131,7 +132,9 @@ def exam_lake(
     no state is counted. ``max_connections`` caps the tasks that write to the warehouse at once.
 
     A line with a value that its column's type can't hold goes to the quarantine zone, with its
-    registration number and the names of the faulty columns, and to no other zone.
+    registration number and the names of the faulty columns, and to no other zone. So does a line with
+    too few or too many fields. The quarantine has a part for each delivery, named by its ``raw_files``;
+    with ``keep_other_years`` only the part of this delivery is replaced.
     """
     schema = schema or read_raw_exam_files(spark, raw_files).schema
     raw = read_raw_exam_files(spark, raw_files, schema, unreadable=RAW_LINE)
@@ -168,8 +171,15 @@ def exam_lake(
 
     bad = raw.filter(faulty).select(
         "nu_inscricao", F.col(FAULTS).alias("bad_columns"), F.col(RAW_LINE).alias("line"))
-    quarantine_path = join(root, "quarantine")
-    write_zone(bad if counted["unreadable"] else bad.limit(0), quarantine_path)
+    files = [raw_files] if isinstance(raw_files, str) else sorted(raw_files)
+    delivery = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+    quarantine_path = join(root, "quarantine", f"delivery={delivery}")
+    bad = bad if counted["unreadable"] else bad.limit(0)
+    if not keep_other_years:
+        write_zone(bad.withColumn("delivery", F.lit(delivery)), join(root, "quarantine"),
+                   partition_by=["delivery"])
+    if keep_other_years or not counted["unreadable"]:
+        write_zone(bad, quarantine_path)
     log.info("raw exam lines: %d, unreadable: %d", counted["lines"], counted["unreadable"])
 
     curated_path = join(root, "curated")

@@ -32,7 +32,7 @@ from microlake.sources.sinks import preview_json, write_json
 from microlake.sources.tables import read_table
 from microlake.sources.warehouse import even_ranges, read_ranges, write_table
 from microlake.sources.zones import read_zone, write_zone
-from microlake.workspace import join, run_dir, shared_dir
+from microlake.workspace import join, run_dir
 
 SURVEY = "student_survey"
 KEY = ["arquivo", "nu_linha"]
@@ -247,19 +247,16 @@ def student_select_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def student_attach_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature columns derived separately and attached to the base rows by source line.
 
-    Under the table's promise, rows sharing (arquivo, nu_linha) are copies, so the distinct
-    rows of the few columns used are one row per key, as full-row deduplication would give;
-    copies are combined map-side first, in a hash aggregation. The base
-    is checkpointed to the shared folder once: the parts and the age mean read it instead of
-    repeating the scan and deduplication. Joining the parts back shuffles them by key.
+    Under the table's promise, rows sharing (arquivo, nu_linha) are copies, so one of them is kept.
+    That shuffles the rows by key, copies merged first. The parts, the age mean and the join all read this
+    one shuffle: the columns travel as a struct, so that every use asks for the same ones. Rows without a
+    source line, which nothing can be attached to, are left out.
     """
     rows = read_table(spark, tables_dir, SURVEY)
-    shared_dir(spark)
-    base = (
-        feature_filter(rows.select(*KEY, "nu_idade", "nt_ger", "qe_i01", "qe_i02").distinct())
-        .select(*KEY, "nu_idade", "qe_i01", "qe_i02")
-        .checkpoint(eager=True)
-    )
+    used = ["nu_idade", "nt_ger", "qe_i01", "qe_i02"]
+    known = F.col(KEY[0]).isNotNull() & F.col(KEY[1]).isNotNull()
+    base = feature_filter(rows.filter(known).groupBy(*KEY).agg(F.max(F.struct(*used)).alias("row")).select(
+        *KEY, "row.*"))
     centred = power(center(base, "nu_idade", "idadecent"), "idadecent", 2, "idade2")
     age_part = centred.select(*KEY, "idadecent", "idade2")
     answer_part = recode_values(base, RECODES).select(*KEY, "estcivil", "cor")

@@ -29,6 +29,7 @@ from pyspark.sql.types import (
 )
 
 from microlake.functions.keywords import matched_terms, mentions_any
+from microlake.operators.relational import rebalance
 from microlake.sources.zones import write_zone
 from microlake.streaming.messages import decode_messages
 from microlake.workspace import join
@@ -303,7 +304,8 @@ def publish_messages(spark: SparkSession, capture: Capture, path: str,
     kept = rows.join(read_withdrawn(spark, capture), "id", "left_anti")
     day = F.to_date(F.to_utc_timestamp("created_at", F.current_timezone()))
     kept = kept.withColumns({"terms": matched_terms(F.col("text"), terms), "created_day": day})
-    write_zone(kept, path, partition_by=["created_day"])
+    # Few files for each day; a day with very many messages is still written by several tasks.
+    write_zone(rebalance(kept, by=["created_day"]), path, partition_by=["created_day"])
 
 
 def counts_by_term(captured: DataFrame, terms: Sequence[str]) -> DataFrame:

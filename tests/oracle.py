@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["exam_candidates", "exam_types", "student_survey", "passengers", "post_stream"]
+TABLES = ["exam_candidates", "exam_types", "exam_items", "student_survey", "passengers", "post_stream"]
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
