@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from microlake.llm.sharding import number_rows
+from microlake.llm.shingling import slices
 from microlake.llm.texts import stored
-from microlake.llm.tokens import slices, spread, text_encoder
+from microlake.llm.tokens import spread, text_encoder
 from microlake.sources.tables import read_table
 
 CAPACITY = 4096

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from microlake.llm.tokens import slices
+from microlake.llm.shingling import slices
 
 ROUNDS = 4
 LEAST_WORDS = 6

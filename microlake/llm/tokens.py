@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -13,19 +12,6 @@ from tokenizers import Tokenizer
 
 # Words remembered between batches. Beyond them, words are encoded again in each batch.
 KEPT_WORDS = 1 << 20
-# Texts are handled in slices of about so many bytes, or one text if it is longer.
-SLICE_BYTES = 1 << 24
-
-
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """First and last row (exclusive) of slices of about ``size`` bytes, in order."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-    first = 0
-    while first < len(texts):
-        before = ends[first - 1] if first else 0
-        last = max(int(np.searchsorted(ends, before + size, "right")), first + 1)
-        yield first, last
-        first = last
 
 
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
