@@ -278,10 +278,10 @@ def first_deliveries(captured: DataFrame) -> DataFrame:
     The minimum of (offset, arrival, text) is combined map-side, so redelivery bursts are
     collapsed before the shuffle on id.
     """
-    return _first_rows(captured, ["stream_offset", "received_at", "text"])
+    return first_rows(captured, ["stream_offset", "received_at", "text"])
 
 
-def _first_rows(captured: DataFrame, columns: Sequence[str]) -> DataFrame:
+def first_rows(captured: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``id`` and ``columns``, which start with the stream offset, of each message's first row."""
     first = F.min(F.struct(*columns)).alias("first")
     found = captured.where(F.col("id").isNotNull()).groupBy("id").agg(first)
@@ -298,7 +298,7 @@ def publish_messages(spark: SparkSession, capture: Capture, path: str,
     again over the same capture leaves the same rows. Messages without a readable time of creation
     have a folder of their own.
     """
-    rows = _first_rows(read_captured(spark, capture), [
+    rows = first_rows(read_captured(spark, capture), [
         "stream_offset", "received_at", "created_at", "text", "lang", "user_id", "screen_name",
         "followers_count", "hashtags", "repost_count"])
     kept = rows.join(read_withdrawn(spark, capture), "id", "left_anti")
