@@ -6,6 +6,9 @@ text is compared with one text, the hub, on the full sets, so that a bucket of a
 many comparisons as it has texts. Only where a bucket still holds several classes are the texts
 outside the hub's class compared with all others, in blocks, each inside one task. A block returns which
 classes it joins, never the pairs of texts.
+
+Every link lies within a class. To count the links of each text, all texts of a class are compared, also
+in blocks, and a block returns one number for each of its texts.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ from microlake.llm.shingling import BLOCK, by_text, scramble, shingle_hashes, sl
 from microlake.llm.texts import SHINGLE_WORDS, SIMILAR, small_or_shuffled, stored
 from microlake.sources.tables import read_table
 
-RECALL = 0.999
+# Of the links just at the threshold, one in a thousand million may be missed, of closer ones still fewer.
+RECALL = 1 - 1e-9
 MAX_HASHES = 96
 # About so many texts are compared with a hub one after another.
 PART_TEXTS = 4096
@@ -162,8 +166,9 @@ def components(links: DataFrame) -> DataFrame:
 
 def similar_texts(documents: DataFrame, id: str = "doc_id", text: str = "text",
                   similarity: float = SIMILAR, size: int = SHINGLE_WORDS,
-                  recall: float = RECALL) -> DataFrame:
-    """One row per document: ``id``, ``node``, ``class_id``, ``class_node`` and ``similarity``.
+                  recall: float = RECALL, count_links: bool = False) -> DataFrame:
+    """One row per document: ``id``, ``node``, ``class_id``, ``class_node`` and ``similarity``; with
+    ``count_links`` also ``links``, how many other documents have at least the wanted similarity to it.
 
     ``node`` is a hash of the text, the same for equal texts. A class holds the documents connected by
     links of at least the wanted similarity. Its representative is the document with the smallest id,
@@ -201,25 +206,30 @@ def similar_texts(documents: DataFrame, id: str = "doc_id", text: str = "text",
             small_or_shuffled(stored(moved), F.lit(2)), "label", "left").select(
             "node", F.coalesce("to", "label").alias("label"))
 
-    found = stored(nodes.join(labels, "node").select("node", "label", "first_id", "copies"))
+    found = stored(nodes.join(labels, "node").select("node", "label", "first_id", "copies", "chars"))
     first = F.struct(F.col("first_id").isNull().alias("unknown"), "first_id", "node")
     classes = found.groupBy("label").agg(F.min(first).alias("first"), F.count("*").alias("held"))
     classes = small_or_shuffled(stored(classes.filter("held > 1")), F.lit(4))
     found = stored(found.join(classes, "label").select(
-        "node", F.col("first.first_id").alias("class_id"), F.col("first.node").alias("hub"), "held"))
+        "node", F.col("first.first_id").alias("class_id"), F.col("first.node").alias("hub"), "held",
+        "copies", "chars"))
+    linked = _link_counts(found, held, similarity, size) if count_links else found.select(
+        "node", F.lit(0).cast("long").alias("links"))
     alike = _similarities(found.filter("node != hub").select("node", "hub", "held"), held, size)
-    found = found.join(alike.select("node", "similarity"), "node", "left").select(
+    found = found.join(alike.select("node", "similarity"), "node", "left").join(linked, "node").select(
         "node", "class_id", F.col("hub").alias("class_node"), F.coalesce("similarity", F.lit(1.0)).alias(
-            "similarity"))
+            "similarity"), "links")
     copied = nodes.join(found.select("node"), "node", "left_anti").filter("copies > 1").select(
         "node", F.col("first_id").alias("class_id"), F.col("node").alias("class_node"),
-        F.lit(1.0).alias("similarity"))
-    known = small_or_shuffled(stored(found.union(copied)), F.lit(4))
+        F.lit(1.0).alias("similarity"), (F.col("copies") - 1).alias("links"))
+    known = small_or_shuffled(stored(found.union(copied)), F.lit(5))
     alone = F.col("class_node").isNull()
-    return signed.select("id", "node").join(known, "node", "left").select(
+    similar = signed.select("id", "node").join(known, "node", "left").select(
         "id", "node", F.when(alone, F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("class_node", "node").alias("class_node"),
-        F.coalesce("similarity", F.lit(1.0)).alias("similarity"))
+        F.coalesce("similarity", F.lit(1.0)).alias("similarity"),
+        F.coalesce("links", F.lit(0)).cast("long").alias("links"))
+    return similar if count_links else similar.drop("links")
 
 
 def _star_labels(near: DataFrame) -> DataFrame:
@@ -307,6 +317,39 @@ def _joined_classes(members: DataFrame, labels: DataFrame, held: DataFrame, simi
     return dealt.join(held, "node").groupBy("bucket", "i", "j").applyInArrow(joined, "a long, b long")
 
 
+def _link_counts(found: DataFrame, texts: DataFrame, similarity: float, size: int) -> DataFrame:
+    """``node`` and ``links``: with how many other documents a document of this text is linked.
+
+    ``found`` has the texts of each class, named by its ``hub``, with their ``copies``. The texts of a class
+    are dealt to blocks, and a task compares two blocks. The two texts of a class of two are linked.
+    """
+    sizes = found.groupBy("hub").agg(
+        F.sum("copies").alias("documents"),
+        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("chars") / BLOCK_CHARS)).alias("blocks"))
+    sized = found.join(small_or_shuffled(stored(sizes), F.lit(3)), "hub")
+    two = sized.filter("held = 2").select("node", (F.col("documents") - 1).alias("links"))
+    many = sized.filter("held > 2").withColumn("block", F.pmod("node", "blocks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    many = many.select("node", "hub", "copies", "block", F.least("block", "other").alias("low"),
+                       F.greatest("block", "other").alias("high"))
+
+    def counted(rows: pa.Table) -> pa.Table:
+        block, copies = rows.column("block").to_numpy(), rows.column("copies").to_numpy()
+        low, high = (np.flatnonzero(block == rows.column(c)[0].as_py()) for c in ("low", "high"))
+        runs, starts = shingle_hashes(rows.column("text").combine_chunks(), size)
+        close, links = close_texts(runs, starts, low, high, similarity), np.zeros(len(rows), np.int64)
+        if rows.column("low")[0] == rows.column("high")[0]:
+            np.fill_diagonal(close, False)
+            links = close @ copies + copies - 1
+        else:
+            links[low], links[high] = close @ copies[high], copies[low] @ close
+        return pa.table({"node": rows.column("node"), "links": links})
+
+    counts = many.join(texts, "node").groupBy("hub", "low", "high").applyInArrow(
+        counted, "node long, links long")
+    return two.union(counts.groupBy("node").agg(F.sum("links").alias("links")))
+
+
 def keep_one_of_each(documents: DataFrame, similar: DataFrame, id: str = "doc_id",
                      text: str = "text") -> DataFrame:
     """``documents`` with one row of each class in ``similar``, the result of ``similar_texts``.
@@ -328,6 +371,7 @@ def keep_one_of_each(documents: DataFrame, similar: DataFrame, id: str = "doc_id
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's class of near copies and its similarity to the document that stands for it."""
-    found = similar_texts(read_table(spark, tables_dir, "documents"))
-    return found.select(F.col("id").alias("doc_id"), "class_id", "similarity")
+    """Every document's class of near copies, its similarity to the document that stands for it, and with
+    how many other documents it is linked."""
+    found = similar_texts(read_table(spark, tables_dir, "documents"), count_links=True)
+    return found.select(F.col("id").alias("doc_id"), "class_id", "similarity", "links")

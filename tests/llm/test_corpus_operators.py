@@ -113,6 +113,27 @@ def test_large_classes_match_brute_force(spark, monkeypatch, block):
         assert r.similarity == pytest.approx(jaccard(sets[r.id], sets[r.class_id]))
 
 
+@pytest.mark.parametrize("block", [1024, 4])
+def test_every_link_is_counted(spark, monkeypatch, tmp_path, block):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)
+    base, other = sentence(90, 200), sentence(93, 150)
+    texts = [edited(base, [i * 4]) for i in range(30)] + [base, base, *ODD, None, "", sentence(92)]
+    texts += [edited(other, range(i % 7, 150, 40 - i % 11)) for i in range(40)]
+    texts += [sentence(97, 50), sentence(97, 50), edited(sentence(97, 50), [49])]
+    sets = [{tuple(w[i:i + 5]) for i in range(max(len(w) - 4, 1))} if w else set()
+            for w in map(word_list, texts)]
+    links = [sum(a != b and jaccard(sets[a], sets[b]) >= 0.8 for b in range(len(texts)))
+             for a in range(len(texts))]
+    table(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = near_copies.near_copies(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.links for r in found} == dict(enumerate(links))
+
+
+def test_links_at_the_threshold_are_not_left_to_chance():
+    bands, rows = near_copies.choose_bands()
+    assert (1 - near_copies.SIMILAR**rows) ** bands < 1e-8
+
+
 def test_work_grows_with_a_group_not_with_its_pairs(spark, monkeypatch):
     rows = []
 
