@@ -17,7 +17,7 @@ from microlake.sources.tables import read_table
 LEAST_EQUAL_WRONG = 6
 # Sheets of one municipality and booklet are compared in blocks of about so many.
 BLOCK_SHEETS = 2048
-COMPARED_AT_ONCE = 4_000_000
+COMPARED_AT_ONCE = 1 << 15
 TOWN = "co_municipio_residencia"
 TESTS = (*AREAS, "redacao")
 # A place counts as if it had so many more candidates with the mean of the region around it.
@@ -30,19 +30,41 @@ def _letters(texts: list[str]) -> np.ndarray:
     return np.array(texts, f"U{width}").view(np.uint32).reshape(len(texts), width)
 
 
+def _packed(marks: np.ndarray) -> np.ndarray:
+    """Rows of yes or no as rows of 64-bit numbers."""
+    bits = np.pad(marks, [(0, 0), (0, -marks.shape[1] % 64)])
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
 def equal_wrong_answers(first: np.ndarray, second: np.ndarray, key: np.ndarray) -> Iterator[tuple]:
     """For slices of ``first``: where it starts, and how many wrong letters and how many other answers
-    each of its sheets has in common, or not, with each of ``second``."""
+    each of its sheets has in common, or not, with each of ``second``.
+
+    A letter is a number of a few bits. Each of these bits is packed for 64 answers at once, so that a few
+    operations compare two sheets.
+    """
     width = len(key)
     first, second = first[:, :width], second[:, :width]
     length = (second > 0).sum(1)
     wrong = (first >= ord("A")) & (first <= ord("E")) & (first != key) & (key != ord(ANNULLED))
-    step = max(COMPARED_AT_ONCE // max(second.size, 1), 1)
+    given, wrong, own_length = _packed(first > 0), _packed(wrong), (first > 0).sum(1)
+    letters = np.unique(np.concatenate([first.ravel(), second.ravel()]))
+    one, two = np.searchsorted(letters, first), np.searchsorted(letters, second)
+    planes = [(_packed(one >> bit & 1 > 0), _packed(two >> bit & 1 > 0))
+              for bit in range(max(len(letters) - 1, 1).bit_length())]
+    step = max(COMPARED_AT_ONCE // max(len(second), 1), 1)
     for start in range(0, len(first), step):
-        part = first[start:start + step]
-        same = (part[:, None] == second) & (part > 0)[:, None]
-        shorter = np.minimum((part > 0).sum(1)[:, None], length)
-        yield start, (same & wrong[start:start + step, None]).sum(2), shorter - same.sum(2)
+        part = slice(start, start + step)
+        equal, same = np.zeros((2, len(first[part]), len(second)), np.int16 if width < 2**15 else np.int64)
+        differ, other = np.empty((2, *same.shape), np.uint64)
+        for word in range(given.shape[1]):
+            differ[:] = 0
+            for a, b in planes:
+                differ |= np.bitwise_xor(a[part, word, None], b[:, word], out=other)
+            alike = np.invert(differ, out=differ)
+            equal += np.bitwise_count(np.bitwise_and(alike, wrong[part, word, None], out=other))
+            same += np.bitwise_count(np.bitwise_and(alike, given[part, word, None], out=other))
+        yield start, equal, np.minimum(own_length[part, None], length).astype(same.dtype) - same
 
 
 def find_copied_answers(candidates: DataFrame, least: int = LEAST_EQUAL_WRONG) -> DataFrame:

@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from microlake.plans import exam_comparisons as C
@@ -53,6 +54,18 @@ def test_copied_answers_match_every_pair(spark, monkeypatch, block):
     assert C.find_copied_answers(table.limit(0)).count() == 0
 
 
+def test_sheets_of_any_length_and_letters_are_compared():
+    draw = random.Random(3)
+    texts = ["".join(draw.choices("ABCDE*.\u00e9\U0001F600", k=draw.randint(0, 150))) for _ in range(40)]
+    key = "".join(draw.choices("ABCDEX", k=140))
+    letters = np.pad(C._letters(texts), [(0, 0), (0, 150 - max(map(len, texts)))])
+    for start, equal, different in C.equal_wrong_answers(letters, letters, C._letters([key])[0]):
+        for i, j in np.ndindex(equal.shape):
+            pairs = list(zip(texts[start + i], texts[j], key))
+            assert equal[i, j] == sum(a == b != k != "X" and a in "ABCDE" for a, b, k in pairs)
+            assert different[i, j] == sum(a != b for a, b, _ in pairs)
+
+
 def test_versions_of_a_registration_are_compared_as_sets(spark):
     schema = "nu_inscricao long, a double, `b.c` string"
     before = [(1, 1.0, "x"), (1, 1.0, "x"), (2, None, "x"), (3, float("nan"), None), (4, 1.0, "x"), (None, 1.0, "")]
