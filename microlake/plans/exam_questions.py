@@ -23,8 +23,12 @@ from microlake.workspace import join, run_dir
 
 QUESTIONS = "exam_items"
 DRIFT_Z = -4.0
-# Abilities over which the likelihood of a sheet is summed: normal, in steps of 0.1.
-ABILITIES = np.linspace(-6, 6, 121)
+# Abilities over which the likelihood of a sheet is summed: normal, in steps of 0.2.
+ABILITIES = np.linspace(-6, 6, 61)
+# The fit to all sheets starts from the values fitted to about so many, where these have a question
+# answered rightly and wrongly at least so often.
+FIRST_SHEETS = 400_000
+FIRST_ANSWERS = 50
 # The fit ends when the log-likelihood per answer grows by less in two rounds running.
 LEAST_GAIN = 1e-8
 MOST_ROUNDS = 100
@@ -84,34 +88,38 @@ def exam_item_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 class _Model:
-    """Steepness and intercept of every question of the fit, looked up by area and question."""
+    """Steepness and intercept of every question of the fit, looked up by area and question.
 
-    def __init__(self, questions: pd.DataFrame, values: np.ndarray) -> None:
+    ``printed`` has the questions of each booklet in order."""
+
+    def __init__(self, questions: pd.DataFrame, values: np.ndarray, printed: dict[int, list[int]]) -> None:
         self.at = {key: i for i, key in enumerate(zip(questions.area, questions.co_item))}
-        self.values = values
+        self.values, self.printed = values, printed
 
     def posteriors(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         """For the sheets of each area and booklet: their rows, the numbers of their questions, which
-        answers are there and right, the probability of each ability given the answers, and the
-        log-likelihoods."""
+        answers are right, which sheets lack answers and which, the probability of each ability given the
+        answers, and the log-likelihood."""
         prior = -ABILITIES**2 / 2
         prior -= np.log(np.exp(prior).sum())
-        names = pd.DataFrame({"area": batch.column("area").to_pylist(),
-                              "co_prova": batch.column("co_prova").to_pylist()})
-        for (area, _), rows in names.groupby(["area", "co_prova"]).indices.items():
-            printed = batch.column("questions")[int(rows[0])].as_py()
+        names = batch.select(["area", "co_prova"]).to_pandas()
+        for (area, booklet), rows in names.groupby(["area", "co_prova"]).indices.items():
+            printed = self.printed[booklet]
             number = np.array([self.at.get((area, q), -1) for q in printed], int)
             marks = "".join(batch.column("marks").take(pa.array(rows)).to_pylist()).encode()
             marks = np.frombuffer(marks, np.uint8).reshape(len(rows), len(printed))[:, number >= 0]
             number = number[number >= 0]
-            given, right = (marks != ord("-")).astype(float), (marks == ord("1")).astype(float)
+            right, short = (marks == ord("1")).astype(float), np.flatnonzero((marks == ord("-")).any(1))
+            lacking = (marks[short] == ord("-")).astype(float)
             steep, base = self.values[:, number]
             logit = steep[:, None] * ABILITIES + base[:, None]
-            joint = right @ logit - given @ np.logaddexp(0, logit) + prior
+            cost = np.logaddexp(0, logit)
+            joint = right @ logit + (prior - cost.sum(0))
+            joint[short] += lacking @ cost
             highest = joint.max(1, keepdims=True)
             weight = np.exp(joint - highest)
             total = weight.sum(1, keepdims=True)
-            yield area, rows, number, given, right, weight / total, (np.log(total) + highest).sum()
+            yield area, rows, number, right, short, lacking, weight / total, (np.log(total) + highest).sum()
 
     def slopes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Of each question, the slope and curvature of its part of the likelihood, summed over the
@@ -119,11 +127,11 @@ class _Model:
         sums = np.zeros((5, self.values.shape[1]))
         areas = dict.fromkeys(AREAS, 0.0)
         for batch in batches:
-            for area, _, number, given, right, ability, likelihood in self.posteriors(batch):
+            for area, _, number, right, short, lacking, ability, likelihood in self.posteriors(batch):
                 areas[area] += likelihood
                 steep, base = self.values[:, number]
                 part = 1 / (1 + np.exp(-steep[:, None] * ABILITIES - base[:, None]))
-                expected = given.T @ ability
+                expected = ability.sum(0) - lacking.T @ ability[short]
                 off, spread = right.T @ ability - expected * part, expected * part * (1 - part)
                 found = (off @ ABILITIES, off.sum(1), spread @ ABILITIES**2, spread @ ABILITIES,
                          spread.sum(1))
@@ -154,7 +162,24 @@ def _next_values(tried: list[np.ndarray], steps: list[np.ndarray]) -> np.ndarray
     return tried[-1] + steps[-1] - (moved + turned) @ share
 
 
-def fit_questions(marked: DataFrame, counts: pd.DataFrame) -> _Model:
+def _first_values(marked: DataFrame, counts: pd.DataFrame, printed: dict[int, list[int]],
+                  folder: str) -> np.ndarray | None:
+    """Values for ``fit_questions`` to start from, fitted to some of very many sheets; else None."""
+    parts = marked.count() // FIRST_SHEETS
+    if parts < 2:
+        return None
+    marked.filter(F.pmod(F.xxhash64("nu_inscricao"), F.lit(parts)) == 0).write.parquet(folder)
+    some = marked.sparkSession.read.parquet(folder)
+    held = answer_counts(some).toPandas().groupby(["area", "co_item"], as_index=False)[["n", "n_correct"]].sum()
+    often = np.minimum(held.n_correct, held.n - held.n_correct) >= FIRST_ANSWERS
+    held = held[often].merge(counts[["area", "co_item"]])
+    model = fit_questions(some, held, printed)
+    at = [model.at.get(key, -1) for key in zip(counts.area, counts.co_item)]
+    return np.column_stack([model.values, [1.0, 0.0]])[:, at]
+
+
+def fit_questions(marked: DataFrame, counts: pd.DataFrame, printed: dict[int, list[int]],
+                  start: np.ndarray | None = None) -> _Model:
     """Fit the questions in ``counts`` (one row each, with ``area`` and ``co_item``) to all sheets.
 
     Candidates' abilities are summed over, not estimated. Each round is one pass over ``marked`` that
@@ -163,13 +188,14 @@ def fit_questions(marked: DataFrame, counts: pd.DataFrame) -> _Model:
     falls, the area goes back and takes a smaller step from its best values.
     """
     area_of = counts.area.to_numpy()
-    values = np.array([np.ones(len(counts)), np.zeros(len(counts))])
+    values = np.array([np.ones(len(counts)), np.zeros(len(counts))]) if start is None else start
+    marked = marked.select("area", "co_prova", "marks")
     answers = counts.groupby("area").n.sum()
     state = {area: {"tried": [], "steps": [], "best": -np.inf, "still": 0, "share": 1.0}
              for area in answers.index}
     for _ in range(MOST_ROUNDS):
         sums = marked.mapInArrow(
-            _Model(counts, values).slopes,
+            _Model(counts, values, printed).slopes,
             "name string, s0 double, s1 double, s2 double, s3 double, s4 double")
         sums = sums.groupBy("name").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(5)])
         sums = sums.toPandas().set_index("name")
@@ -194,7 +220,7 @@ def fit_questions(marked: DataFrame, counts: pd.DataFrame) -> _Model:
             break
     for area, s in state.items():
         values[:, area_of == area] = s["from"].reshape(2, -1)
-    return _Model(counts, values)
+    return _Model(counts, values, printed)
 
 
 def _turned(counts: pd.DataFrame, booklets: pd.DataFrame, steep: np.ndarray) -> np.ndarray:
@@ -228,10 +254,13 @@ def exam_item_calibration(spark: SparkSession, tables_dir: str, abilities: str |
     counts = booklets.groupby(["area", "co_item"], as_index=False)[["n", "n_correct"]].sum()
     varied = (counts.n_correct > 0) & (counts.n_correct < counts.n)
     fitted = counts[varied].reset_index(drop=True)
-    model = fit_questions(marked, fitted)
+    printed = marked.groupBy("co_prova").agg(F.first("questions").alias("questions")).collect()
+    printed = {row.co_prova: row.questions for row in printed}
+    model = fit_questions(marked, fitted, printed,
+                          _first_values(marked, fitted, printed, join(folder, "first_sheets")))
     if len(fitted):
         model.values[0] *= _turned(fitted, booklets, model.values[0])
-    marked.mapInArrow(
+    marked.drop("questions").mapInArrow(
         model.expected_abilities, "area string, nu_inscricao long, co_prova long, ability double",
     ).write.parquet(abilities or join(folder, "abilities"))
     steep, base = model.values

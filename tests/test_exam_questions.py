@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from microlake.plans import exam_questions
 from microlake.plans.exam_questions import ITEM_DRIFT_SQL, exam_item_calibration, exam_item_drift
 from tests.conftest import tables
 from tests.oracle import assert_same, duck
@@ -69,6 +70,17 @@ def test_calibration_is_most_likely(spark, scratch):
                 assert likelihood(sheets, moved, nodes)[0] < best + 1e-7
 
 
+def test_calibration_may_start_from_some_of_the_sheets(spark, monkeypatch):
+    sheets = duck(tables("sf0.01"), SHEETS_SQL.format(a="mt"))
+    best = []
+    for first in (exam_questions.FIRST_SHEETS, 3000):
+        monkeypatch.setattr(exam_questions, "FIRST_SHEETS", first)
+        found = exam_item_calibration(spark, tables("sf0.01")).filter("area = 'mt'").collect()
+        values = {r.co_item: (r.difficulty, r.discrimination) for r in found if r.difficulty is not None}
+        best.append(likelihood(sheets, values, np.linspace(-7, 7, 71))[0])
+    assert best[1] == pytest.approx(best[0], abs=1e-5)
+
+
 def test_calibration_of_an_empty_table(spark, scratch):
     for name in ("exam_candidates", "exam_items"):
         spark.read.parquet(f"{tables('sf0.001')}/{name}.parquet").limit(0).write.parquet(
